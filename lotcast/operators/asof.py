@@ -30,6 +30,7 @@ def nearest_match(
     bucket_s: int = 3600,
     keep_unmatched: bool = False,
     dedupe_probes_on: Sequence[str] | None = None,
+    obs_carry: Sequence[str] = (),
 ) -> DataFrame:
     """Attach to every probe row the observation of the same key nearest in time.
 
@@ -46,17 +47,25 @@ def nearest_match(
     ``dedupe_probes_on`` drops re-landed probe copies after the match, inside the
     partitioning the match already has, instead of a separate shuffle beforehand.
 
-    Output: the probe columns, then ``obs_time`` and ``obs_value`` of the match.
+    ``obs_carry`` names further observation columns returned with the match.
+
+    Output: the probe columns, then ``obs_time``, ``obs_value`` and ``obs_carry`` of the
+    match.
     """
     by = list(by)
     probe_cols = probes.columns
-    clash = {obs_time, obs_value} & set(probe_cols)
+    clash = {obs_time, obs_value, *obs_carry} & set(probe_cols)
     if clash:
         raise ValueError(f"probe side already has columns {sorted(clash)}")
 
     t_probe = F.unix_micros(F.col(probe_time))
     t_obs = F.unix_micros(F.col(obs_time))
-    obs_struct = F.struct(t_obs.alias("t"), F.col(obs_time).alias("time"), F.col(obs_value).alias("value"))
+    obs_struct = F.struct(
+        t_obs.alias("t"),
+        F.col(obs_time).alias("time"),
+        F.col(obs_value).alias("value"),
+        *[F.col(c).alias("c_" + c) for c in obs_carry],
+    )
 
     if tolerance_s is None:
         bucket_probe = F.lit(0).cast("long")
@@ -133,4 +142,94 @@ def nearest_match(
         *[F.col("_row." + c).alias(c) for c in probe_cols],
         F.col("_m.time").alias(obs_time),
         F.col("_m.value").alias(obs_value),
+        *[F.col("_m.c_" + c).alias(c) for c in obs_carry],
+    )
+
+
+def latest_at_or_before(
+    probes: DataFrame,
+    observations: DataFrame,
+    by: Sequence[str],
+    probe_time: str,
+    obs_time: str,
+    obs_value: str,
+    bucket_s: int = 86400,
+    obs_carry: Sequence[str] = (),
+) -> DataFrame:
+    """Attach to every probe the observation of the same key with the largest
+    obs_time <= probe_time (the smaller obs_value on equal time), at any distance.
+
+    Probes and observations meet per (key, time bucket) in one running window. A probe
+    whose bucket holds no earlier observation takes the last observation of the nearest
+    earlier non-empty bucket, found on a small per-(key, bucket) table, so no group
+    ever spans a whole series. Unmatched probes keep null observation columns.
+    """
+    by = list(by)
+    probe_cols = probes.columns
+    width = int(bucket_s) * _MICROS
+    t_probe = F.unix_micros(F.col(probe_time))
+    t_obs = F.unix_micros(F.col(obs_time))
+    obs_struct = F.struct(
+        t_obs.alias("t"),
+        (-F.col(obs_value).cast("double")).alias("neg_v"),
+        F.col(obs_time).alias("time"),
+        F.col(obs_value).alias("value"),
+        *[F.col(c).alias("c_" + c) for c in obs_carry],
+    )
+    obs_type = observations.select(obs_struct.alias("o")).schema["o"].dataType
+    left = probes.where(F.col(probe_time).isNotNull()).select(
+        *[F.col(c) for c in by],
+        F.floor(t_probe / F.lit(width)).alias("_b"),
+        t_probe.alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("double").alias("_v"),
+        F.struct(*[F.col(c) for c in probe_cols]).alias("_row"),
+        F.lit(None).cast(obs_type).alias("_obs"),
+    )
+    right = observations.where(F.col(obs_time).isNotNull()).select(
+        *[F.col(c) for c in by],
+        F.floor(t_obs / F.lit(width)).alias("_b"),
+        t_obs.alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col(obs_value).cast("double").alias("_v"),
+        F.lit(None).cast(left.schema["_row"].dataType).alias("_row"),
+        obs_struct.alias("_obs"),
+    )
+    both = left.unionByName(right)
+    up = Window.partitionBy(*by, "_b").orderBy(F.col("_t").asc(), F.col("_kind").asc(), F.col("_v").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = both.withColumn("_prev", F.last("_obs", ignorenulls=True).over(up))
+    hits = scanned.where(F.col("_kind") == 1).select(*by, "_b", "_row", "_prev")
+    # Last observation of each (key, bucket), carried forward to later buckets.
+    per_bucket = observations.where(F.col(obs_time).isNotNull()).groupBy(
+        *[F.col(c) for c in by], F.floor(t_obs / F.lit(width)).alias("_ob")
+    ).agg(F.max(obs_struct).alias("_last"))
+    # max over (t, -value) picks the latest time, then the smaller value.
+    joined = _carry_join(hits, per_bucket, by)
+    chosen = F.coalesce(F.col("_prev"), F.col("_last"))
+    return joined.select(
+        *[F.col("_row." + c).alias(c) for c in probe_cols],
+        chosen["time"].alias(obs_time),
+        chosen["value"].alias(obs_value),
+        *[chosen["c_" + c].alias(c) for c in obs_carry],
+    )
+
+
+def _carry_join(hits: DataFrame, carry: DataFrame, by: list[str]) -> DataFrame:
+    """Join each probe bucket to the last earlier non-empty observation bucket.
+
+    Probe buckets are few per key (bounded by the span), so the distinct probe buckets
+    are matched to the carry rows with the same running-window trick, then joined back
+    on (key, bucket) as an equi-join.
+    """
+    pb = hits.select(*by, "_b").distinct()
+    u = pb.select(*by, F.col("_b").alias("_k"), F.lit(1).alias("_kind"), F.lit(None).cast(carry.schema["_last"].dataType).alias("_last")).unionByName(
+        carry.select(*by, F.col("_ob").alias("_k"), F.lit(0).alias("_kind"), "_last")
+    )
+    w = Window.partitionBy(*by).orderBy(F.col("_k").asc(), F.col("_kind").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At equal bucket the probe sorts first, so only strictly earlier buckets count.
+    found = u.withColumn("_c", F.last("_last", ignorenulls=True).over(w)).where(F.col("_kind") == 1).select(
+        *by, F.col("_k").alias("_b"), F.col("_c").alias("_last")
     )
+    return hits.join(found, [*by, "_b"], "left")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from lotcast.functions.metrics import accuracy_aggs
 from lotcast.functions.timecols import minutes_ahead
 from lotcast.operators import reports
-from lotcast.operators.asof import nearest_match
+from lotcast.functions.timecols import floor_5min
+from lotcast.operators.asof import latest_at_or_before, nearest_match
 from lotcast.session import job_folder, use_utc
 from lotcast.sources.forecasts import flatten_forecasts
 from lotcast.sources.snapshots import observations
@@ -89,6 +90,61 @@ def match_forecasts(
     return matched.withColumn("minutes_ahead", minutes_ahead("target_time", "created_at"))
 
 
+def persistence_error(snapshots: DataFrame, horizons=range(5, 181, 5), tolerance_s: float = TOLERANCE_S) -> DataFrame:
+    """Error of the persistence forecast by horizon: every observation is an origin whose
+    value is forecast for origin floor + h, matched to the nearest observation.
+
+    The origin x horizon expansion is the query itself (36 rows per observation); it is
+    a local explode, and the match shuffles it once by (feed, lot, hour bucket).
+    """
+    obs = observations(snapshots).groupBy("feed", "lot", "actual_time").agg(F.min("actual").alias("actual"))
+    hs = F.array(*[F.lit(int(h)) for h in horizons])
+    probes = obs.select(
+        "feed",
+        "lot",
+        F.col("actual").alias("prediction"),
+        F.explode(hs).alias("minutes_ahead"),
+        floor_5min("actual_time").alias("_o"),
+    ).select(
+        "feed", "lot", "prediction", "minutes_ahead",
+        (F.col("_o") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("minutes_ahead"))).alias("target_time"),
+    )
+    m = nearest_match(probes, obs, ["feed", "lot"], "target_time", "actual_time", "actual", tolerance_s=tolerance_s)
+    return (
+        m.groupBy("minutes_ahead")
+        .agg(*accuracy_aggs(band=False))
+        .select("minutes_ahead", F.col("n").cast("long"), "mae", "rmse", "r2")
+        .orderBy("minutes_ahead")
+    )
+
+
+def persistence_error_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    return persistence_error(Tables(spark, base_dir).lot_snapshots)
+
+
+def skill_vs_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listed tier and horizon label: MAE of the logged forecasts beside the MAE of
+    repeating the newest reading at or before the run's insert time."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    pairs = reports.listed(match_forecasts(t.forecast_log, t.lot_snapshots)).where(F.col("minutes_ahead").isNotNull())
+    runs = pairs.select("feed", "lot", "created_at").distinct()
+    obs = observations(t.lot_snapshots).select("feed", "lot", "actual_time", F.col("actual").alias("persist"))
+    last = latest_at_or_before(runs, obs, ["feed", "lot"], "created_at", "actual_time", "persist")
+    joined = pairs.join(last.where(F.col("persist").isNotNull()).select("feed", "lot", "created_at", "persist"),
+                        ["feed", "lot", "created_at"])
+    out = joined.groupBy("model_tier", "minutes_ahead").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("persist") - F.col("actual"))).alias("persistence_mae"),
+    )
+    skill = F.when(F.col("persistence_mae") != 0, F.lit(1.0) - F.col("mae") / F.col("persistence_mae"))
+    return out.select("model_tier", "minutes_ahead", "n", "mae", "persistence_mae", skill.alias("skill")).orderBy(
+        "minutes_ahead", "model_tier"
+    )
+
+
 def unmatched_count(matched_with_misses: DataFrame) -> int:
     """Number of forecasts that found no observation (an action)."""
     return matched_with_misses.where(F.col("actual_time").isNull()).count()
