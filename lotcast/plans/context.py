@@ -238,3 +238,55 @@ def baseline_features(spark: SparkSession, base_dir: str, feed: str | None = Non
     cols = ["hour", "minute", "day_of_week", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos", "minute_sin", "minute_cos"]
     return out.select("t", *cols, *ctx.CALENDAR_COLUMNS, *ctx.SPORTS_COLUMNS, *ctx.DISRUPTION_COLUMNS,
                       "temperature_f", "humidity", "precipitation_in")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+SPORTS_BY_DAY_SQL = """SELECT date, count(*) AS home_game_count,
+       max(CASE WHEN sport LIKE '%Basketball%' THEN 1 ELSE 0 END) AS has_basketball,
+       max(CASE WHEN sport LIKE '%Baseball%' THEN 1 ELSE 0 END) AS has_baseball,
+       max(CASE WHEN sport LIKE '%Softball%' THEN 1 ELSE 0 END) AS has_softball,
+       max(CASE WHEN sport LIKE '%Lacrosse%' THEN 1 ELSE 0 END) AS has_lacrosse,
+       max(CASE WHEN parking_impact = 'high' THEN 1 ELSE 0 END) AS high_impact_game
+FROM sports_schedule WHERE home_away = 'home' AND date IS NOT NULL GROUP BY date"""
+
+EVENT_LEVEL_SQL = """CASE parking_impact WHEN 'none' THEN 0 WHEN 'low' THEN 1 WHEN 'medium' THEN 2
+                           WHEN 'high' THEN 3 ELSE 0 END"""
+
+EVENTS_BY_DAY_SQL = f"""SELECT date, CAST(max({EVENT_LEVEL_SQL}) AS INTEGER) AS event_max_impact,
+       count(*) FILTER (WHERE {EVENT_LEVEL_SQL} = 3) AS event_high_count
+FROM campus_events GROUP BY date"""
+
+SEMESTER_BOUNDS_SQL = """SELECT min(date) FILTER (WHERE category = 'semester_start') AS first_class_date,
+       min(date) FILTER (WHERE category = 'finals') AS finals_start_date, 16 AS total_weeks
+FROM academic_calendar"""
+
+TIME_FEATURES_SQL = """WITH t AS (SELECT DISTINCT target_time, timezone('UTC', target_time) AS u FROM forecast_log)
+SELECT target_time, CAST(hour(u) AS INTEGER) AS hour, CAST(minute(u) AS INTEGER) AS minute,
+       CAST(isodow(u) - 1 AS INTEGER) AS day_of_week, CASE WHEN isodow(u) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       sin(2 * pi() * hour(u) / 24) AS hour_sin, cos(2 * pi() * hour(u) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(u) - 1) / 7) AS dow_sin, cos(2 * pi() * (isodow(u) - 1) / 7) AS dow_cos,
+       sin(2 * pi() * minute(u) / 60) AS minute_sin, cos(2 * pi() * minute(u) / 60) AS minute_cos
+FROM t"""
+
+ENRICH_SPORTS_SQL = f"""WITH t AS (SELECT DISTINCT target_time, strftime(timezone('UTC', target_time), '%Y-%m-%d') AS d FROM forecast_log),
+s AS ({SPORTS_BY_DAY_SQL})
+SELECT t.target_time, coalesce(s.home_game_count, 0) AS home_game_count, coalesce(s.has_basketball, 0) AS has_basketball,
+       coalesce(s.has_baseball, 0) AS has_baseball, coalesce(s.has_softball, 0) AS has_softball,
+       coalesce(s.has_lacrosse, 0) AS has_lacrosse, coalesce(s.high_impact_game, 0) AS high_impact_game
+FROM t LEFT JOIN s ON s.date = t.d"""
+
+ENRICH_EVENTS_SQL = f"""WITH t AS (SELECT DISTINCT target_time, strftime(timezone('UTC', target_time), '%Y-%m-%d') AS d FROM forecast_log),
+e AS ({EVENTS_BY_DAY_SQL})
+SELECT t.target_time, coalesce(e.event_max_impact, 0) AS event_max_impact, coalesce(e.event_high_count, 0) AS event_high_count
+FROM t LEFT JOIN e ON e.date = t.d"""
+
+DIMENSION_COVERAGE_SQL = """SELECT 'academic_calendar' AS dimension, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS entries FROM academic_calendar WHERE date IS NOT NULL
+UNION ALL
+SELECT 'sports_schedule', TRY_CAST(min(date) AS DATE), TRY_CAST(max(date) AS DATE), count(DISTINCT date)
+FROM sports_schedule WHERE home_away = 'home' AND date IS NOT NULL
+UNION ALL
+SELECT 'campus_disruptions', min(date), max(date), count(DISTINCT date) FROM campus_disruptions WHERE date IS NOT NULL
+UNION ALL
+SELECT 'campus_events', TRY_CAST(min(date) AS DATE), TRY_CAST(max(date) AS DATE), count(DISTINCT date)
+FROM campus_events WHERE date IS NOT NULL"""

@@ -381,3 +381,21 @@ SELECT g.model_tier, g.minutes_ahead, count(p.actual) AS n,
             THEN 1 - sum((p.prediction - p.actual) * (p.prediction - p.actual)) / (var_pop(p.actual) * count(p.actual)) END AS r2
 FROM grid g LEFT JOIN pairs p ON p.model_tier = g.model_tier AND p.minutes_ahead = g.minutes_ahead
 GROUP BY g.model_tier, g.minutes_ahead"""
+
+PERSISTENCE_ERROR_BY_HORIZON_SQL = f"""WITH {OBSERVATIONS_CTE},
+o AS (SELECT feed, lot, actual_time, min(actual) AS actual FROM obs GROUP BY ALL),
+probes AS (
+  SELECT o.feed, o.lot, o.actual_time AS origin_time, o.actual AS prediction, h.h AS minutes_ahead,
+         to_timestamp(floor(epoch_us(o.actual_time) / 300000000) * 300) + to_minutes(CAST(h.h AS BIGINT)) AS target_time
+  FROM o, (SELECT unnest(generate_series(5, 180, 5)) AS h) h),
+cand AS (
+  SELECT p.*, x.actual,
+         row_number() OVER (PARTITION BY p.feed, p.lot, p.origin_time, p.minutes_ahead
+                            ORDER BY abs(epoch_us(x.actual_time) - epoch_us(p.target_time)), x.actual_time, x.actual) AS rk
+  FROM probes p JOIN o x ON p.feed = x.feed AND p.lot = x.lot
+   AND x.actual_time BETWEEN p.target_time - INTERVAL 240 SECOND AND p.target_time + INTERVAL 240 SECOND)
+SELECT minutes_ahead, count(*) AS n, avg(abs(prediction - actual)) AS mae,
+       sqrt(avg((prediction - actual) * (prediction - actual))) AS rmse,
+       CASE WHEN var_pop(actual) > 0
+            THEN 1 - sum((prediction - actual) * (prediction - actual)) / (var_pop(actual) * count(*)) END AS r2
+FROM cand WHERE rk = 1 GROUP BY minutes_ahead"""

@@ -154,3 +154,18 @@ def forecast_run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+FORECAST_RUN_COVERAGE_SQL = """WITH runs AS (
+  SELECT DISTINCT feed, model_tier, created_at FROM forecast_log WHERE created_at IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN model_tier = 'lgb_24h' THEN 3600 ELSE 300 END AS step,
+         floor(epoch_us(created_at) / (CASE WHEN model_tier = 'lgb_24h' THEN 3600 ELSE 300 END * CAST(1000000 AS BIGINT)))
+           * CASE WHEN model_tier = 'lgb_24h' THEN 3600 ELSE 300 END AS slot
+  FROM runs)
+SELECT feed, model_tier, CAST(timezone('UTC', created_at) AS DATE) AS run_date, count(*) AS runs,
+       count(DISTINCT slot) AS slots,
+       count(*) FILTER (WHERE epoch_us(created_at) - slot * 1000000 > 150000000) AS late_runs,
+       CAST((max(slot) - min(slot)) / max(step) + 1 - count(DISTINCT slot) AS BIGINT) AS missing_slots
+FROM s GROUP BY ALL"""

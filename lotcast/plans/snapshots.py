@@ -166,3 +166,28 @@ def grid(origins: DataFrame, feed_lots: DataFrame, bundles: DataFrame, tier: str
         "horizon_minutes",
         (F.col("origin_floor") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_minutes"))).alias("target_time"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+def _sql():
+    from lotcast.plans.evaluation import FLAT_FORECASTS_CTE, OBSERVATIONS_CTE
+
+    return FLAT_FORECASTS_CTE, OBSERVATIONS_CTE
+
+
+EXPLODE_SNAPSHOTS_SQL = f"""WITH {_sql()[1]}
+SELECT snapshot_id, feed, actual_time, lot, actual FROM obs"""
+
+EXPLODE_FORECASTS_SQL = f"""WITH {_sql()[0]}
+SELECT forecast_id, feed, created_at, target_time, model_tier, lot, prediction, confidence_low, confidence_high
+FROM flat"""
+
+MINUTES_AHEAD_SQL = """SELECT DISTINCT forecast_id, model_tier,
+       CAST(round_even((epoch_us(target_time) - epoch_us(created_at)) / 300000000.0, 0) AS INTEGER) * 5 AS minutes_ahead
+FROM forecast_log"""
+
+OCCUPANCY_PROFILE_SQL = f"""WITH {_sql()[1]},
+loc AS (SELECT feed, lot, actual, timezone('America/New_York', actual_time) AS lt FROM obs)
+SELECT feed, lot, CAST(isodow(lt) - 1 AS INTEGER) AS day_of_week, CAST(hour(lt) AS INTEGER) AS hour,
+       count(*) AS n, avg(actual) AS mean_occupancy, max(actual) AS max_occupancy
+FROM loc GROUP BY ALL"""
