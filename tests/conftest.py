@@ -12,6 +12,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("lotcast-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
