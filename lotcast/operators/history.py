@@ -54,20 +54,40 @@ def _lag(c: str, k: int) -> Column:
     return F.lag(c, k).over(block_window())
 
 
+def _lag_columns(value_cols: dict[int, Column]) -> list[Column]:
+    """current_capacity, lag_* with fallback to the next shorter lag, and deltas, from
+    columns holding the value k snapshots back."""
+    cur = F.coalesce(value_cols[0], F.lit(0.0))
+    out = [cur.alias("current_capacity")]
+    chain = [cur]
+    lags = {}
+    for name, k in LAG_STEPS.items():
+        chain = [value_cols[k]] + chain
+        lags[name] = F.coalesce(*chain)
+        out.append(lags[name].alias(name))
+    for name in DELTA_LAGS:
+        out.append((cur - lags[name]).alias("delta_" + name.split("_")[1]))
+    return out
+
+
 def lag_state(series: DataFrame) -> DataFrame:
     """current_capacity (0.0 if null), lag_5..lag_120 at 1, 3, 6, 12, 18, 24 snapshots back
     with fallback to the next shorter lag, and deltas (no delta_90)."""
     p = positioned(series, max(LAG_STEPS.values()))
-    cur = F.coalesce(F.col("value"), F.lit(0.0))
-    p = p.withColumn("current_capacity", cur)
-    prev = F.col("current_capacity")
-    for name, k in LAG_STEPS.items():
-        p = p.withColumn(name, F.coalesce(_lag("value", k), prev))
-        prev = F.col(name)
-    p = p.where("_own")
-    for name in DELTA_LAGS:
-        p = p.withColumn("delta_" + name.split("_")[1], F.col("current_capacity") - F.col(name))
-    return p
+    steps = sorted(set(LAG_STEPS.values()))
+    p = p.select("*", *[_lag("value", k).alias(f"_l{k}") for k in steps]).where("_own")
+    cols = {0: F.col("value"), **{k: F.col(f"_l{k}") for k in steps}}
+    return p.select(*[c for c in p.columns if not c.startswith("_l")], *_lag_columns(cols))
+
+
+def history_state(series: DataFrame, with_ema: bool = True) -> DataFrame:
+    """Lag state and (optionally) both EMAs from one positioned pass over the series."""
+    if not with_ema:
+        return lag_state(series)
+    p = _filled_history(series, keep_raw=True)
+    cols = {k: F.col(f"_l{k}") for k in range(HISTORY_ROWS)}
+    out = p.select("*", *_lag_columns(cols), *[_ema_chain(a).alias(n) for n, a in EMA_ALPHAS.items()])
+    return _drop_filled(out.drop(*[f"_l{k}" for k in range(HISTORY_ROWS)]))
 
 
 LAG_STATE_COLUMNS = [
@@ -81,30 +101,54 @@ LAG_STATE_COLUMNS = [
 ]
 
 
-def _filled(xs: Column) -> Column:
-    """Walk newest to oldest; a null takes the previous filled value, the newest null 0.0.
-    Input and output are oldest first."""
-    walked = F.aggregate(
-        F.reverse(xs),
-        F.array().cast("array<double>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(x, F.try_element_at(acc, F.lit(-1)), F.lit(0.0)))),
-    )
-    return F.reverse(walked)
+def _filled_history(series: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Positioned rows with ``_f0`` .. ``_f24``: the reading 0..24 snapshots back, a null
+    taking the next newer filled value and a null at the row itself 0.0, and ``_n`` =
+    min(25, rows so far). Plain column expressions over offset lags, so the whole chain
+    stays inside generated code."""
+    p = positioned(series, HISTORY_ROWS - 1)
+    lags = [F.col("value")] + [_lag("value", k) for k in range(1, HISTORY_ROWS)]
+    p = p.select("*", *[c.alias(f"_l{k}") for k, c in enumerate(lags)]).where("_own")
+    # f_k = first non-null of l_k, l_(k-1), ..., l_0, else 0.0: a flat coalesce per k.
+    filled = [F.coalesce(*[F.col(f"_l{j}") for j in range(k, -1, -1)], F.lit(0.0)).alias(f"_f{k}") for k in range(HISTORY_ROWS)]
+    n = F.least(F.col("_pos") + 1, F.lit(HISTORY_ROWS)).cast("int").alias("_n")
+    keep = p.columns if keep_raw else [c for c in p.columns if not c.startswith("_l")]
+    return p.select(*keep, *filled, n)
+
+
+def _drop_filled(df: DataFrame) -> DataFrame:
+    return df.drop(*[f"_f{k}" for k in range(HISTORY_ROWS)], "_n")
 
 
 def fill_history(series: DataFrame) -> DataFrame:
     """``history``: this row and up to 24 earlier ones, gaps filled from the next newer
     reading, oldest first (length min(25, rows so far))."""
-    p = positioned(series, HISTORY_ROWS - 1)
-    w = block_window().rowsBetween(-(HISTORY_ROWS - 1), 0)
-    # The struct keeps nulls, which collect_list would otherwise drop.
-    raw = F.collect_list(F.struct(F.col("value").alias("v"))).over(w)
-    p = p.withColumn("history", _filled(F.transform(raw, lambda s: s["v"])))
-    return p.where("_own")
+    p = _filled_history(series)
+    oldest_first = F.array(*[F.col(f"_f{k}") for k in range(HISTORY_ROWS - 1, -1, -1)])
+    p = p.withColumn("history", F.slice(oldest_first, F.lit(HISTORY_ROWS) - F.col("_n") + 1, F.col("_n")))
+    return _drop_filled(p)
+
+
+def _ema_chain(alpha: float) -> Column:
+    """e_1 = oldest filled value, e_i = a x_i + (1 - a) e_(i-1), ending at the row.
+
+    Unrolled: e = sum over k < n-1 of a (1-a)^k f_k, plus (1-a)^(n-1) f_(n-1), with f_k
+    the filled value k snapshots back and n the history length. A flat weighted sum
+    keeps the generated code small."""
+    terms = []
+    for k in range(HISTORY_ROWS):
+        w = F.when(F.col("_n") > k + 1, F.lit(alpha * (1 - alpha) ** k)).when(
+            F.col("_n") == k + 1, F.lit((1 - alpha) ** k)
+        ).otherwise(F.lit(0.0))
+        terms.append(F.col(f"_f{k}") * w)
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
 
 
 def ema(history: Column, alpha: float) -> Column:
-    """e_1 = x_1, e_i = a x_i + (1 - a) e_(i-1); the value at the newest element."""
+    """EMA of an oldest-first array (for histories built elsewhere)."""
     a = F.lit(alpha)
     return F.aggregate(
         F.slice(history, 2, HISTORY_ROWS),
@@ -114,22 +158,26 @@ def ema(history: Column, alpha: float) -> Column:
 
 
 def bounded_ema(series: DataFrame) -> DataFrame:
-    h = fill_history(series)
-    return h.select("*", *[ema(F.col("history"), a).alias(n) for n, a in EMA_ALPHAS.items()])
+    p = _filled_history(series)
+    p = p.select("*", *[_ema_chain(a).alias(n) for n, a in EMA_ALPHAS.items()])
+    return _drop_filled(p)
 
 
 def short_lags(series: DataFrame) -> DataFrame:
     """now and lag_5/10/15 at 1-3 snapshots back with fallbacks, delta_5, and a column
     prefix with spaces and slashes of the lot key turned into underscores."""
     p = positioned(series, 3)
-    p = p.withColumn("now", F.coalesce(F.col("value"), F.lit(0.0)))
-    prev = F.col("now")
-    for name, k in (("lag_5", 1), ("lag_10", 2), ("lag_15", 3)):
-        p = p.withColumn(name, F.coalesce(_lag("value", k), prev))
-        prev = F.col(name)
-    p = p.where("_own")
-    return p.withColumn("delta_5", F.col("now") - F.col("lag_5")).withColumn(
-        "prefix", F.translate(F.col("lot"), " /", "__")
+    p = p.select("*", *[_lag("value", k).alias(f"_l{k}") for k in (1, 2, 3)]).where("_own")
+    now = F.coalesce(F.col("value"), F.lit(0.0))
+    lag_5 = F.coalesce(F.col("_l1"), now)
+    return p.select(
+        *[c for c in p.columns if not c.startswith("_l")],
+        now.alias("now"),
+        lag_5.alias("lag_5"),
+        F.coalesce(F.col("_l2"), F.col("_l1"), now).alias("lag_10"),
+        F.coalesce(F.col("_l3"), F.col("_l2"), F.col("_l1"), now).alias("lag_15"),
+        (now - lag_5).alias("delta_5"),
+        F.translate(F.col("lot"), " /", "__").alias("prefix"),
     )
 
 
