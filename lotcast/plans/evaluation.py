@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.metrics import accuracy_aggs
@@ -90,28 +90,61 @@ def match_forecasts(
     return matched.withColumn("minutes_ahead", minutes_ahead("target_time", "created_at"))
 
 
+STEP_US = 300_000_000
+
+
+def grid_nearest(obs: DataFrame, tolerance_s: float = TOLERANCE_S) -> DataFrame:
+    """Nearest observation to every 5-minute grid slot that has one within the tolerance.
+
+    A probe on the grid is matched by an aggregation instead of a join: each
+    observation is a candidate only for the (at most two) slots within the tolerance of
+    it, and the best candidate per (feed, lot, slot) wins by (distance, earlier time,
+    smaller value). ``slot`` counts 5-minute steps since the epoch.
+    """
+    tol = int(tolerance_s * 1_000_000)
+    t = F.unix_micros("actual_time")
+    lo = F.ceil((t - F.lit(tol)) / F.lit(STEP_US))
+    hi = F.floor((t + F.lit(tol)) / F.lit(STEP_US))
+    cand = obs.select("feed", "lot", "actual", t.alias("_t"), F.explode(F.sequence(lo, hi)).alias("slot"))
+    dist = F.abs(F.col("_t") - F.col("slot") * F.lit(STEP_US))
+    return cand.groupBy("feed", "lot", "slot").agg(
+        F.min_by(F.col("actual"), F.struct(dist, F.col("_t"), F.col("actual"))).alias("actual")
+    )
+
+
 def persistence_error(snapshots: DataFrame, horizons=range(5, 181, 5), tolerance_s: float = TOLERANCE_S) -> DataFrame:
     """Error of the persistence forecast by horizon: every observation is an origin whose
     value is forecast for origin floor + h, matched to the nearest observation.
 
-    The origin x horizon expansion is the query itself (36 rows per observation); it is
-    a local explode, and the match shuffles it once by (feed, lot, hour bucket).
+    The origin x horizon grid is never shuffled. Matched values on the 5-minute grid
+    come from ``grid_nearest``; origins and matched slots meet per (series, day) - the
+    first hours of each day are copied into the previous day's group - and each origin
+    reads the value h minutes ahead through a range-window frame. The per-horizon rows
+    exist only inside the final partial aggregation.
     """
+    steps = [int(h) // 5 for h in horizons]
+    per_day = 288
     obs = observations(snapshots).groupBy("feed", "lot", "actual_time").agg(F.min("actual").alias("actual"))
-    hs = F.array(*[F.lit(int(h)) for h in horizons])
-    probes = obs.select(
-        "feed",
-        "lot",
-        F.col("actual").alias("prediction"),
-        F.explode(hs).alias("minutes_ahead"),
-        floor_5min("actual_time").alias("_o"),
-    ).select(
-        "feed", "lot", "prediction", "minutes_ahead",
-        (F.col("_o") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("minutes_ahead"))).alias("target_time"),
+    matched = grid_nearest(obs, tolerance_s)
+    day = F.floor(F.col("slot") / F.lit(per_day))
+    owners = F.array_distinct(F.array(day, F.floor((F.col("slot") - max(steps)) / F.lit(per_day))))
+    a_rows = matched.select(
+        "feed", "lot", F.explode(owners).alias("_g"), "slot", F.lit(1).alias("_kind"),
+        F.lit(None).cast("double").alias("v"), F.col("actual").alias("a"),
+    )
+    o_slot = F.floor(F.unix_micros("actual_time") / F.lit(STEP_US))
+    o_rows = obs.select("feed", "lot", o_slot.alias("slot"), F.col("actual").alias("v")).select(
+        "feed", "lot", day.alias("_g"), "slot", F.lit(0).alias("_kind"), "v", F.lit(None).cast("double").alias("a")
+    )
+    w = Window.partitionBy("feed", "lot", "_g").orderBy("slot")
+    ahead = [F.max("a").over(w.rangeBetween(k, k)).alias(f"a{k}") for k in steps]
+    looked = o_rows.unionByName(a_rows).select("_kind", "v", *ahead).where(F.col("_kind") == 0)
+    pairs = F.explode(F.array(*[F.struct(F.lit(k * 5).alias("h"), F.col(f"a{k}").alias("a")) for k in steps]))
+    long = looked.select("v", pairs.alias("p")).where(F.col("p.a").isNotNull()).select(
+        F.col("p.h").alias("minutes_ahead"), F.col("v").alias("prediction"), F.col("p.a").alias("actual")
     )
-    m = nearest_match(probes, obs, ["feed", "lot"], "target_time", "actual_time", "actual", tolerance_s=tolerance_s)
     return (
-        m.groupBy("minutes_ahead")
+        long.groupBy("minutes_ahead")
         .agg(*accuracy_aggs(band=False))
         .select("minutes_ahead", F.col("n").cast("long"), "mae", "rmse", "r2")
         .orderBy("minutes_ahead")
