@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lotcast.functions.metrics import accuracy_aggs
 from lotcast.functions.timecols import minutes_ahead
 from lotcast.operators import reports
-from lotcast.functions.timecols import floor_5min
 from lotcast.operators.asof import latest_at_or_before, nearest_match
 from lotcast.session import job_folder, use_utc
 from lotcast.sources.forecasts import flatten_forecasts
