@@ -19,7 +19,7 @@ from lotcast.functions.timecols import minutes_ahead
 from lotcast.operators import reports
 from lotcast.operators.asof import latest_at_or_before, nearest_match
 from lotcast.session import job_folder, use_utc
-from lotcast.sources.forecasts import flatten_forecasts
+from lotcast.sources.forecasts import flatten_forecasts, target_range
 from lotcast.sources.snapshots import observations
 from lotcast.sources.tables import Tables
 
@@ -63,12 +63,11 @@ def match_forecasts(
     """
     fc_log = log_df
     obs_src = snapshots
+    fc_log = target_range(fc_log, start, end)
     if start is not None:
-        fc_log = fc_log.where(F.col("target_time") >= _ts(start))
         lo = _ts(start) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(tolerance_s if pad else 0))
         obs_src = obs_src.where(F.col("created_at") >= lo)
     if end is not None:
-        fc_log = fc_log.where(F.col("target_time") <= _ts(end))
         hi = _ts(end) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(tolerance_s if pad else 0))
         obs_src = obs_src.where(F.col("created_at") <= hi)
     flat = flatten_forecasts(fc_log, dedupe=False)

@@ -59,6 +59,22 @@ def nest_forecasts(flat: DataFrame) -> DataFrame:
     return per_lot.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("lot", "v"))).alias("data"))
 
 
+def target_range(log: DataFrame, start=None, end=None) -> DataFrame:
+    """Inclusive target_time bounds as plain comparisons (pushed to the scan). On a table
+    partitioned by target_date (as the append sink writes it) the matching date bounds
+    are added too, so whole partitions are skipped."""
+    df = log
+    if start is not None:
+        df = df.where(F.col("target_time") >= F.lit(start).cast("timestamp"))
+        if "target_date" in log.columns:
+            df = df.where(F.col("target_date") >= F.to_date(F.lit(start).cast("timestamp")))
+    if end is not None:
+        df = df.where(F.col("target_time") <= F.lit(end).cast("timestamp"))
+        if "target_date" in log.columns:
+            df = df.where(F.col("target_date") <= F.to_date(F.lit(end).cast("timestamp")))
+    return df
+
+
 def query_forecasts(log: DataFrame, start=None, end=None, lot: str | None = None) -> DataFrame:
     """Flat forecasts with optional inclusive target_time bounds and an exact lot filter,
     ordered by target_time. Every run is returned, retries and older runs included.
@@ -66,11 +82,7 @@ def query_forecasts(log: DataFrame, start=None, end=None, lot: str | None = None
     The time bounds are applied before flattening so they reach the scan; the lot filter
     is exact (case-sensitive, no trimming).
     """
-    df = log
-    if start is not None:
-        df = df.where(F.col("target_time") >= F.lit(start).cast("timestamp"))
-    if end is not None:
-        df = df.where(F.col("target_time") <= F.lit(end).cast("timestamp"))
+    df = target_range(log, start, end)
     if lot is not None:
         df = df.where(F.try_element_at("data", F.lit(lot)).isNotNull() | F.map_contains_key("data", F.lit(lot)))
     flat = flatten_forecasts(df)
