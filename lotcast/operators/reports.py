@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotcast.functions.metrics import accuracy_aggs, error
+from lotcast.functions.metrics import accuracy_aggs, error, in_band
 
 # Report tiers in report order.
 REPORT_TIERS = ["lgb", "lgb_v3", "lgb_24h"]
@@ -229,3 +229,22 @@ def evaluation_levels(pairs: DataFrame, band_name: str = "within_band_pct") -> D
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
+
+
+def band_coverage_by_hour(pairs: DataFrame, tz: str = "America/New_York", tiers=REPORT_TIERS) -> DataFrame:
+    """Per listed tier and local hour of the target time: n, mae, mean band width and the
+    share of actuals inside the band. Shows whether bands are calibrated across the
+    daily cycle (rush hours versus nights), which overall coverage hides."""
+    local_hour = F.hour(F.from_utc_timestamp("target_time", tz)).cast("int")
+    width = F.col("confidence_high") - F.col("confidence_low")
+    return (
+        listed(pairs, tiers)
+        .groupBy("model_tier", local_hour.alias("local_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.abs(error())).alias("mae"),
+            F.avg(width).alias("mean_band_width"),
+            (F.avg(in_band()) * 100.0).alias("within_band_pct"),
+        )
+        .orderBy(tier_order(tiers), "local_hour")
+    )

@@ -236,6 +236,11 @@ def error_quantiles_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.error_quantiles_by_horizon(_pairs(spark, base_dir))
 
 
+def band_coverage_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band coverage and error per tier and local hour of the target time."""
+    return reports.band_coverage_by_hour(_pairs(spark, base_dir))
+
+
 def sample_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sample_errors(_pairs(spark, base_dir))
 
@@ -430,3 +435,11 @@ SELECT minutes_ahead, count(*) AS n, avg(abs(prediction - actual)) AS mae,
        CASE WHEN var_pop(actual) > 0
             THEN 1 - sum((prediction - actual) * (prediction - actual)) / (var_pop(actual) * count(*)) END AS r2
 FROM cand WHERE rk = 1 GROUP BY minutes_ahead"""
+
+BAND_COVERAGE_BY_HOUR_SQL = f"""WITH {PAIRS_CTE}
+SELECT model_tier, CAST(hour(timezone('America/New_York', target_time)) AS INTEGER) AS local_hour, count(*) AS n,
+       avg(abs(prediction - actual)) AS mae, avg(confidence_high - confidence_low) AS mean_band_width,
+       100.0 * avg(CASE WHEN confidence_low <= actual AND actual <= confidence_high THEN 1.0 ELSE 0.0 END)
+         AS within_band_pct
+FROM pairs WHERE model_tier IN ('lgb', 'lgb_v3', 'lgb_24h')
+GROUP BY ALL"""

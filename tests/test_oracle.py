@@ -17,6 +17,7 @@ CASES = {
     "accuracy_by_horizon": (evaluation.accuracy_by_horizon, evaluation.ACCURACY_BY_HORIZON_SQL),
     "accuracy_early_horizons": (evaluation.accuracy_early_horizons, evaluation.ACCURACY_EARLY_HORIZONS_SQL),
     "persistence_error_by_horizon": (evaluation.persistence_error_by_horizon, evaluation.PERSISTENCE_ERROR_BY_HORIZON_SQL),
+    "band_coverage_by_hour": (evaluation.band_coverage_by_hour, evaluation.BAND_COVERAGE_BY_HOUR_SQL),
     "explode_snapshots": (snapshots.explode_snapshots, snapshots.EXPLODE_SNAPSHOTS_SQL),
     "explode_forecasts": (snapshots.explode_forecasts, snapshots.EXPLODE_FORECASTS_SQL),
     "minutes_ahead": (snapshots.minutes_ahead, snapshots.MINUTES_AHEAD_SQL),
