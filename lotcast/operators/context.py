@@ -125,40 +125,42 @@ def attach_context(facts: DataFrame, date_col: str, calendar: DataFrame, sports:
 
     Each rollup has at most one row per date, so the fact row count never changes; the
     rollups are broadcast (bounded by the number of days). Misses give 0. On Saturday
-    and Sunday is_class_day is 0; an unlisted weekday is a class day.
+    and Sunday is_class_day is 0; an unlisted weekday is a class day. The added columns
+    come from one projection, which keeps the plan shallow.
     """
     d = F.col(date_col)
     dtext = F.date_format(d, "yyyy-MM-dd")
     out = facts
+    added = []
+
+    def zero(name, cast="int"):
+        return F.coalesce(F.col(name), F.lit(0)).cast(cast)
+
     if "calendar" in parts:
-        cal = calendar_by_day(calendar).withColumnRenamed("date", "_cd")
+        cal = calendar_by_day(calendar).toDF("_cd", "_listed_class_day", *[f"_c_{n}" for n in CALENDAR_FLAGS], "_listed")
         out = out.join(F.broadcast(cal), d == F.col("_cd"), "left")
         weekend = F.weekday(d) >= 5
-        class_day = F.when(weekend, 0).when(F.col("_listed").isNull(), 1).otherwise(F.col("listed_class_day"))
-        out = out.withColumn(prefix + "is_class_day", class_day.cast("int"))
-        for name in CALENDAR_FLAGS:
-            out = out.withColumn(prefix + name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
-        out = out.drop("_cd", "listed_class_day", "_listed", *([n for n in CALENDAR_FLAGS] if prefix else []))
+        class_day = F.when(weekend, 0).when(F.col("_listed").isNull(), 1).otherwise(F.col("_listed_class_day"))
+        added.append(class_day.cast("int").alias(prefix + "is_class_day"))
+        added += [zero(f"_c_{n}").alias(prefix + n) for n in CALENDAR_FLAGS]
     if "sports" in parts:
-        sp = sports_by_day(sports).withColumnRenamed("date", "_sd")
+        sp = sports_by_day(sports)
+        sp = sp.toDF("_sd", *[f"_s_{c}" for c in sp.columns[1:]])
         out = out.join(F.broadcast(sp), dtext == F.col("_sd"), "left")
-        out = out.withColumn(prefix + "home_game_count", F.coalesce(F.col("home_game_count"), F.lit(0)).cast("long"))
-        for name in [*SPORT_FLAGS, "high_impact_game"]:
-            out = out.withColumn(prefix + name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
-        out = out.drop("_sd", *(SPORTS_COLUMNS if prefix else []))
+        added.append(zero("_s_home_game_count", "long").alias(prefix + "home_game_count"))
+        added += [zero(f"_s_{n}").alias(prefix + n) for n in [*SPORT_FLAGS, "high_impact_game"]]
     if "disruptions" in parts:
-        ds = disruptions_by_day(disruptions).withColumnRenamed("date", "_dd")
+        ds = disruptions_by_day(disruptions)
+        ds = ds.toDF("_dd", *[f"_d_{c}" for c in ds.columns[1:]])
         out = out.join(F.broadcast(ds), d == F.col("_dd"), "left")
-        for name in DISRUPTION_COLUMNS:
-            out = out.withColumn(prefix + name, F.coalesce(F.col(name), F.lit(0)).cast("int"))
-        out = out.drop("_dd", *(DISRUPTION_COLUMNS if prefix else []))
+        added += [zero(f"_d_{n}").alias(prefix + n) for n in DISRUPTION_COLUMNS]
     if "events" in parts:
-        ev = events_by_day(events).withColumnRenamed("date", "_ed")
+        ev = events_by_day(events)
+        ev = ev.toDF("_ed", *[f"_e_{c}" for c in ev.columns[1:]])
         out = out.join(F.broadcast(ev), dtext == F.col("_ed"), "left")
-        out = out.withColumn(prefix + "event_max_impact", F.coalesce(F.col("event_max_impact"), F.lit(0)).cast("int"))
-        out = out.withColumn(prefix + "event_high_count", F.coalesce(F.col("event_high_count"), F.lit(0)).cast("long"))
-        out = out.drop("_ed", *(EVENT_COLUMNS if prefix else []))
-    return out
+        added.append(zero("_e_event_max_impact").alias(prefix + "event_max_impact"))
+        added.append(zero("_e_event_high_count", "long").alias(prefix + "event_high_count"))
+    return out.select(*[F.col(c) for c in facts.columns], *added)
 
 
 def date_range(spark, d0, d1) -> DataFrame:

@@ -81,13 +81,60 @@ def recent_snapshots(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
     return recent(t.lot_snapshots, as_of, n)
 
 
-def recent(snapshots: DataFrame, as_of, n: int) -> DataFrame:
-    s = snap.once_per_id(
-        snapshots.where(is_valid_time("created_at") & (F.col("created_at") <= _ts(as_of))).select("feed", "snapshot_id", "created_at"),
-        "snapshot_id",
-    )
+# Look-back windows tried in turn when picking the newest snapshots of each feed.
+LOOKBACK_DAYS = (1, 7, 31)
+
+
+def _top_n(df: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy("feed").orderBy(F.col("created_at").desc(), F.col("snapshot_id").desc())
-    return s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def recent(snapshots: DataFrame, as_of, n: int, lookback_days=LOOKBACK_DAYS) -> DataFrame:
+    """Per feed, the n newest valid snapshots at or before as_of (rank 1 = newest), once
+    per snapshot_id.
+
+    A live run must not scan the whole history to find a few rows per feed, so windows
+    of growing look-back are tried in turn: a time filter that prunes Parquet row groups
+    and partitions, a top-n per feed, and only feeds still short of n rows go on to the
+    next, wider window. The last step has no bound, so the result is exact; it runs only
+    when some feed lacks n rows in the widest window. The feed list is a small
+    projection kept for the steps.
+    """
+    base = snapshots.where(is_valid_time("created_at") & (F.col("created_at") <= _ts(as_of))).select(
+        "feed", "snapshot_id", "created_at"
+    )
+    feeds = base.select("feed").distinct().persist()
+    parts, done = [], None
+    for days in (*lookback_days, None):
+        cand = base
+        if days is not None:
+            cand = cand.where(F.col("created_at") >= _ts(as_of) - F.make_dt_interval(F.lit(int(days))))
+        if done is not None:
+            cand = cand.join(done, "feed", "left_anti")
+        top = _top_n(snap.once_per_id(cand, "snapshot_id"), n)
+        if days is None:
+            parts.append(top)
+            break
+        full = top.groupBy("feed").agg(F.max("rank").alias("_r")).where(F.col("_r") >= n).select("feed")
+        parts.append(top.join(full, "feed", "left_semi"))
+        done = full if done is None else done.unionByName(full)
+        if feeds.join(done, "feed", "left_anti").limit(1).count() == 0:
+            break
+    feeds.unpersist()
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def recent_rows(snapshots: DataFrame, picked: DataFrame) -> DataFrame:
+    """The full snapshot rows of ``picked`` (feed, snapshot_id, created_at). The scan is
+    bounded below by the oldest picked time (a scalar from a one-row aggregate), so it
+    prunes like the selection did."""
+    oldest = picked.agg(F.date_format(F.min("created_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    rows = snapshots if oldest is None else snapshots.where(F.col("created_at") >= _ts(oldest))
+    return snap.once_per_id(rows.join(picked.select("snapshot_id"), "snapshot_id", "left_semi"), "snapshot_id")
 
 
 def current_occupancy(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -96,11 +143,7 @@ def current_occupancy(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     use_utc(spark)
     t = Tables(spark, base_dir)
     as_of = as_of or _newest_valid(t)
-    newest = (
-        t.lot_snapshots.where(is_valid_time("created_at") & (F.col("created_at") <= _ts(as_of)))
-        .groupBy("feed")
-        .agg(F.max_by(snap.payload(), F.struct("created_at", "snapshot_id")).alias("p"))
-    )
+    newest = recent_rows(t.lot_snapshots, recent(t.lot_snapshots, as_of, 1)).select("feed", snap.payload().alias("p"))
     lots = snap.feed_lots(t.lot_snapshots, t.model_bundles).select("feed", "lot")
     return newest.join(lots, "feed").select(
         "feed", "lot", F.coalesce(F.try_element_at("p", F.col("lot")), F.lit(0.0)).alias("current")
@@ -108,9 +151,7 @@ def current_occupancy(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 
 def freshness(snapshots: DataFrame, as_of) -> DataFrame:
-    newest = snapshots.where(is_valid_time("created_at") & (F.col("created_at") <= _ts(as_of))).groupBy("feed").agg(
-        F.max("created_at").alias("newest_created_at")
-    )
+    newest = recent(snapshots, as_of, 1).select("feed", F.col("created_at").alias("newest_created_at"))
     age = (F.unix_micros(_ts(as_of)) - F.unix_micros("newest_created_at")) / F.lit(60_000_000.0)
     return newest.select("feed", "newest_created_at", age.alias("age_minutes"), (age > 15).alias("stale"))
 
