@@ -240,7 +240,7 @@ def baseline_features(spark: SparkSession, base_dir: str, feed: str | None = Non
                       "temperature_f", "humidity", "precipitation_in")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected results as SQL (DuckDB dialect, tables registered as views under their names).
 SPORTS_BY_DAY_SQL = """SELECT date, count(*) AS home_game_count,
        max(CASE WHEN sport LIKE '%Basketball%' THEN 1 ELSE 0 END) AS has_basketball,
        max(CASE WHEN sport LIKE '%Baseball%' THEN 1 ELSE 0 END) AS has_baseball,

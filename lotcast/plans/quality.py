@@ -156,7 +156,7 @@ def forecast_run_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected results as SQL (DuckDB dialect, tables registered as views under their names).
 FORECAST_RUN_COVERAGE_SQL = """WITH runs AS (
   SELECT DISTINCT feed, model_tier, created_at FROM forecast_log WHERE created_at IS NOT NULL),
 s AS (

@@ -209,7 +209,7 @@ def grid(origins: DataFrame, feed_lots: DataFrame, bundles: DataFrame, tier: str
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Expected results as SQL (DuckDB dialect, tables registered as views under their names).
 def _sql():
     from lotcast.plans.evaluation import FLAT_FORECASTS_CTE, OBSERVATIONS_CTE
 

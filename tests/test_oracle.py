@@ -1,4 +1,4 @@
-"""Jobs against reference SQL run by DuckDB over the same tables."""
+"""Jobs against expected-result SQL run by DuckDB over the same tables."""
 
 import math
 import os
