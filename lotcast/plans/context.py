@@ -80,9 +80,12 @@ def semester_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _span_dates(t: Tables) -> DataFrame:
-    """One row per UTC date from the first to the last valid snapshot."""
+    """One row per UTC date of the whole-day span of the valid snapshots: from the first
+    scrape's midnight to the midnight that closes the last scrape's day."""
+    day = F.lit(86_400_000_000)
+    end = F.timestamp_seconds(F.ceil(F.unix_micros(F.max("created_at")) / day) * 86400)
     s = t.lot_snapshots.where(is_valid_time("created_at")).agg(
-        F.min(utc_date("created_at")).alias("d0"), F.max(utc_date("created_at")).alias("d1")
+        F.min(utc_date("created_at")).alias("d0"), utc_date(end).alias("d1")
     )
     return s.select(F.explode(F.sequence("d0", "d1", F.expr("INTERVAL 1 DAY"))).alias("date"))
 

@@ -330,7 +330,7 @@ def daily_accuracy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_report(spark, base_dir)
 
 
-# Expected results as SQL (DuckDB dialect, tables registered as views under their names) stating
+# SQL (DuckDB dialect, tables registered as views under their names) stating
 # what the match and its reports return. Tests compare the jobs with it.
 FLAT_FORECASTS_CTE = """
 f_once AS (
