@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotcast.operators import schedule as sch
-from lotcast.session import job_folder, use_utc
+from lotcast.session import has_files, job_folder, use_utc
 from lotcast.sources.schemas import SCHEDULE_COLUMNS, SPORTS_SCHEDULE
 from lotcast.sources.tables import Tables
 
@@ -67,7 +66,7 @@ def ingest(spark: SparkSession, pages: DataFrame, schedule_path: str, seed: Data
     a lazy plan re-run after the append would see its own output. Append only: earlier
     rows are never rewritten, and a repeated ingest finds nothing new.
     """
-    exists = os.path.exists(schedule_path) and any(n.endswith(".csv") for n in os.listdir(schedule_path))
+    exists = has_files(spark, schedule_path, ".csv")
     if not exists:
         if seed is None:
             seed = spark.createDataFrame([], SPORTS_SCHEDULE)

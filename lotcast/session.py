@@ -46,3 +46,29 @@ def work_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job under the work root."""
     return os.path.join(work_root(spark), "lotcast", name, uuid.uuid4().hex)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on any file system Spark can reach (local, HDFS, object
+    stores), through Hadoop's FileSystem API."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def has_files(spark: SparkSession, path: str, suffix: str = "") -> bool:
+    """True when ``path`` is a folder holding at least one file ending in ``suffix``
+    (searched recursively)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        if it.next().getPath().getName().endswith(suffix):
+            return True
+    return False
