@@ -18,7 +18,7 @@ from lotcast.functions.metrics import accuracy_aggs
 from lotcast.functions.timecols import minutes_ahead
 from lotcast.operators import reports
 from lotcast.operators.asof import latest_at_or_before, nearest_match
-from lotcast.session import job_folder, use_utc
+from lotcast.session import job_folder, use_utc, work_root
 from lotcast.sources.forecasts import flatten_forecasts, target_range
 from lotcast.sources.snapshots import observations
 from lotcast.sources.tables import Tables
@@ -255,14 +255,16 @@ def evaluate(
     """Accuracy overall, per tier, per tier and lot, and per tier and horizon over
     forecasts with target_time in [start, end] (entries with a prediction only).
 
-    The pairs are persisted because the report, the unmatched count and the optional
-    horizon CSV all read them. Nothing matched gives a typed empty result.
+    The pairs are checkpointed in the shared folder because the report, the unmatched
+    count and the optional horizon CSV all read them; the checkpoint also survives a lost
+    executor. Nothing matched gives a typed empty result.
     """
     use_utc(spark)
+    work_root(spark)
     t = Tables(spark, base_dir)
     allp = match_forecasts(
         t.forecast_log, t.lot_snapshots, start, end, keep_unmatched=True, require_prediction=True
-    ).persist()
+    ).checkpoint(eager=True)
     missed = unmatched_count(allp)
     log.info("forecasts without an observation within %ss: %d", TOLERANCE_S, missed)
     pairs = allp.where(F.col("actual_time").isNotNull())
