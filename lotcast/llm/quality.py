@@ -28,7 +28,8 @@ CONSISTENCY = 1.61
 CONCENTRATION_STEPS = 3
 # Statistics of short texts scatter more: their squared distance shrinks by n / (n + this).
 SHORT_WORDS = 100
-MAX_DISTANCE = 6.0
+# Distance that one in a hundred normal vectors of three features exceeds.
+MAX_DISTANCE = 3.4
 # Sources with fewer documents are judged together, by language.
 LEAST_DOCUMENTS = 50
 
