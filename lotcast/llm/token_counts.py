@@ -69,12 +69,12 @@ class Block:
         return row
 
     def _put(self, owner: np.ndarray, word: np.ndarray, repeats: np.ndarray) -> None:
-        self.owner.append(owner + len(self.docs))
-        self.word.append(word)
-        self.repeats.append(repeats)
+        self.owner.append((owner + len(self.docs)).astype(np.int32))
+        self.word.append(word.astype(np.int32))
+        self.repeats.append(repeats.astype(np.int32))
 
     def row(self, number: int) -> dict:
-        owner, word, repeats = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (self.owner, self.word, self.repeats))
+        owner, word, repeats = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (self.owner, self.word, self.repeats))
         order = np.lexsort((word, owner))
         return {
             "block": number, "doc_id": self.docs, "n_bytes": self.n_bytes,
