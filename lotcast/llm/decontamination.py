@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm.staging import corpus_table, staged
+from lotcast.llm.staging import corpus_table, small, staged
 from lotcast.llm.words import bind
 
 # Places of a span that a seed looks at.
@@ -56,9 +56,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ignored.
     """
     items = staged(benchmark.select("item_id", word_hashes(F.col("text")).alias("w")).distinct())
-    wanted = staged(_seed_rows(items, "item_id").distinct())
-    if wanted.count() <= BROADCAST_SEEDS:
-        wanted = F.broadcast(wanted)
+    wanted = small(staged(_seed_rows(items, "item_id").distinct()), BROADCAST_SEEDS)
     wanted = wanted.withColumnRenamed("at", "item_at")
     own = docs.select("doc_id", word_hashes(F.col("text")).alias("w"))
     hits = _seed_rows(own, "doc_id").join(wanted, "seed")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotcast.llm.staging import corpus_table, staged
+from lotcast.llm.staging import corpus_table, small, staged
 from lotcast.llm.words import BLANKS, bind, words
 
 SYMBOLS = "#*$%&|<>"
@@ -30,6 +30,9 @@ CONCENTRATION_STEPS = 3
 SHORT_WORDS = 100
 # Distance that one in a hundred normal vectors of three features exceeds.
 MAX_DISTANCE = 3.4
+# Up to this many groups, their estimates (some 100 bytes each) are sent to every task, so
+# that the documents of a large source stay spread until they are aggregated.
+BROADCAST_GROUPS = 100_000
 # Sources with fewer documents are judged together, by language.
 LEAST_DOCUMENTS = 50
 
@@ -101,21 +104,21 @@ def robust_estimates(points: DataFrame, group: str) -> DataFrame:
     x = [F.col(name) for name in FEATURES]
     floor = [LEAST_SPREAD[name] ** 2 for name in FEATURES]
     middle = points.groupBy(group).agg(*[F.percentile_approx(v, 0.5).alias(f"m{i}") for i, v in enumerate(x)])
-    spread = points.join(staged(middle), group).groupBy(group).agg(
+    spread = points.join(small(staged(middle), BROADCAST_GROUPS), group).groupBy(group).agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in range(3)],
         *[(F.pow(1.4826 * F.percentile_approx(F.abs(v - F.col(f"m{i}")), 0.5), 2) + floor[i]).alias(f"c{i}{i}") for i, v in enumerate(x)],
     )
-    estimate = staged(_factored(spread.withColumns({c: F.lit(0.0) for c in ("c10", "c20", "c21")})))
+    estimate = small(staged(_factored(spread.withColumns({c: F.lit(0.0) for c in ("c10", "c20", "c21")}))), BROADCAST_GROUPS)
     for _ in range(CONCENTRATION_STEPS):
         measured = points.join(estimate, group).select(group, *FEATURES, _distance(x).alias("d"))
         limit = staged(measured.groupBy(group).agg(F.percentile_approx("d", KEPT_SHARE).alias("limit")))
-        near = measured.join(limit, group).where("d <= limit")
+        near = measured.join(small(limit, BROADCAST_GROUPS), group).where("d <= limit")
         pairs = [(i, j) for i in range(3) for j in range(i + 1)]
         moments = near.groupBy(group).agg(
             *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)],
             *[(CONSISTENCY * F.covar_pop(x[i], x[j]) + (floor[i] if i == j else 0)).alias(f"c{i}{j}") for i, j in pairs],
         )
-        estimate = staged(_factored(moments))
+        estimate = small(staged(_factored(moments)), BROADCAST_GROUPS)
     return estimate
 
 
@@ -139,7 +142,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     group = F.when(F.col("count") >= LEAST_DOCUMENTS, own).otherwise(F.to_json(F.struct("lang")))
     groups = staged(sizes.select(own.alias("own"), group.alias("cell"), "count"))
     enough = groups.groupBy("cell").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    groups = groups.join(enough, "cell").select("own", "cell")
+    groups = small(staged(groups.join(enough, "cell").select("own", "cell")), BROADCAST_GROUPS)
     grouped = counted.withColumn("own", own).join(groups, "own", "left")
     scored = points.withColumn("own", own).join(groups, "own").select("cell", "n_words", *FEATURES)
     estimate = robust_estimates(staged(scored), "cell")

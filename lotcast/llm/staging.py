@@ -24,6 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most: int) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``most`` rows, else as it is."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A corpus table such as ``documents`` or ``pages`` of a folder of tables."""
     return use_utc(spark).read.parquet(table_path(base_dir, name))
