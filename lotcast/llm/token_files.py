@@ -43,19 +43,25 @@ def shorten(ids: np.ndarray, ends: np.ndarray, first_rule: int, least: int = LEA
     rules = np.zeros((0, 2), np.int64)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        inside = ~ends[:-1]
-        found, repeats = np.unique(pairs[inside], return_counts=True)
-        if not len(found) or repeats.max() < least:
+        ordered = np.sort(pairs[~ends[:-1]])
+        edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, np.int64)
+        repeats = np.diff(edge)
+        if not len(repeats) or repeats.max() < least:
             break
-        chosen = found[repeats >= max(least, repeats.max() // 4)]
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        match = inside & (chosen[rule] == pairs)
+        chosen = ordered[edge[:-1][repeats >= max(least, repeats.max() // 4)]]
+        # A small table of hashed pairs rules out most places before the exact lookup.
+        slot = lambda x: (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 20)
+        table = np.zeros(1 << 20, bool)
+        table[slot(chosen)] = True
+        at = np.flatnonzero(table[slot(pairs)] & ~ends[:-1])
+        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        exact = chosen[rule] == pairs[at]
+        at, rule = at[exact], rule[exact]
         # Of matches that overlap, every second one from the left is replaced.
-        at = np.arange(len(match))
-        opens = match & ~np.concatenate([[False], match[:-1]])
-        match &= (at - np.maximum.accumulate(np.where(opens, at, 0))) % 2 == 0
-        at = np.flatnonzero(match)
-        used, number = np.unique(rule[at], return_inverse=True)
+        opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        within = np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))
+        at, rule = at[within % 2 == 0], rule[within % 2 == 0]
+        used, number = np.unique(rule, return_inverse=True)
         symbols[at] = first_rule + len(rules) + number
         ends[at] = ends[at + 1]
         rules = np.concatenate([rules, np.stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF], 1)])
