@@ -30,6 +30,7 @@ LONGEST_WORD = 256
 CHUNK_CHARS = 1_000_000
 # Distinct pre-tokens a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+TABLE_BITS = 21  # twice as many places as remembered pre-tokens
 
 # The two split rules that the array path knows: with white space kept (a word takes the
 # blank before it) and with white space dropped (every digit alone).
@@ -76,6 +77,17 @@ def _char_keys() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 1 << 63, 1 << 16, dtype=np.uint64)
 
 
+@functools.lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse."""
+    both = []
+    for base in (_BASE, _INVERSE):
+        power = np.full(size, base, np.uint64)
+        power[0] = 1
+        both.append(np.cumprod(power, out=power))
+    return both[0], both[1]
+
+
 @dataclass
 class Words:
     """Pre-tokens of a run of texts: 64-bit key, place in ``codes`` and owning text."""
@@ -149,14 +161,10 @@ class Splitter:
         covered[owner[ends - starts > LONGEST_WORD]] = False
         keep = covered[owner]
         starts, ends, owner = starts[keep], ends[keep], owner[keep]
-        power = np.full(len(codes) + 1, _BASE, np.uint64)
-        back = np.full(len(codes) + 1, _INVERSE, np.uint64)
-        power[0] = back[0] = 1
-        np.cumprod(power, out=power)
-        np.cumprod(back, out=back)
+        power, back = _powers(1 << len(codes).bit_length())
         total = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(_char_keys()[codes] * power[:-1], out=total[1:])
-        keys = (total[ends] - total[starts]) * back[starts]
+        np.cumsum(_char_keys()[codes] * power[: len(codes)], out=total[1:])
+        keys = (total[ends] - total[starts]) * back[starts] | np.uint64(1)
         return Words(keys, starts, ends, owner, codes), covered
 
     @staticmethod
@@ -174,6 +182,45 @@ class Splitter:
             start[rest[kind[rest] == LETTER]] = True
 
 
+class KeyTable:
+    """Row numbers of 64-bit keys, looked up for whole arrays; the key 0 isn't stored."""
+
+    def __init__(self, bits: int):
+        self._shift = np.uint64(64 - bits)
+        self._mask = (1 << bits) - 1
+        self._keys = np.zeros(1 << bits, np.uint64)
+        self._rows = np.full(1 << bits, -1, np.int32)
+        self.size = 0
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(_BASE)) >> self._shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Row of each key, -1 if it has none."""
+        slot, left = self._slots(keys), np.arange(len(keys))
+        rows = np.full(len(keys), -1, np.int64)
+        while len(left):
+            there = self._keys[slot]
+            same = there == keys[left]
+            rows[left[same]] = self._rows[slot[same]]
+            on = ~same & (there != 0)
+            left, slot = left[on], (slot[on] + 1) & self._mask
+        return rows
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Give distinct new keys the next rows."""
+        added = np.arange(self.size, self.size + len(keys))
+        slot, left = self._slots(keys), np.arange(len(keys))
+        while len(left):
+            free = self._keys[slot] == 0
+            self._keys[slot[free]] = keys[left[free]]  # of keys that want one slot, one stays
+            won = free & (self._keys[slot] == keys[left])
+            self._rows[slot[won]] = added[left[won]]
+            left, slot = left[~won], (slot[~won] + 1) & self._mask
+        self.size += len(keys)
+        return added
+
+
 class Encoder:
     """Token ids of whole texts, equal to the library's for the same file."""
 
@@ -187,7 +234,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._known = KeyTable(TABLE_BITS)
         self._ids = np.zeros(0, np.uint32)
         self._begin = np.zeros(0, np.int64)
         self._size = np.zeros(0, np.int64)
@@ -225,15 +272,15 @@ class Encoder:
 
     def _learn(self, words: Words, first: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Row of each distinct key in the table of known pre-tokens."""
-        if len(self._known) > REMEMBERED_WORDS:
+        if self._known.size + len(keys) > REMEMBERED_WORDS:
             self._forget()
-        known = self._known
-        rows = np.fromiter((known.get(k, -1) for k in keys.tolist()), np.int64, len(keys))
+        if len(keys) > REMEMBERED_WORDS:  # one huge text
+            self._known = KeyTable(len(keys).bit_length() + 1)
+        rows = self._known.find(keys)
         new = np.flatnonzero(rows < 0)
         if len(new):
             ids, size = self._encode_words([words.text(i) for i in first[new].tolist()])
-            rows[new] = np.arange(len(self._size), len(self._size) + len(new))
-            known.update(zip(keys[new].tolist(), rows[new].tolist()))
+            rows[new] = self._known.add(keys[new])
             self._begin = np.concatenate([self._begin, len(self._ids) + np.cumsum(size) - size])
             self._size = np.concatenate([self._size, size])
             self._ids = np.concatenate([self._ids, ids])
