@@ -125,7 +125,7 @@ def event_fields(classified: DataFrame) -> DataFrame:
     after = F.regexp_extract(rest, TIME_RE, 3)
     opp_timed = _trim(F.regexp_replace(_trim(before), r",+$", ""))
     opponent = F.when(has_time, opp_timed).otherwise(rest)
-    opponent = F.regexp_replace(opponent, r"^#\d*\s*", "")
+    opponent = F.regexp_replace(opponent, r"^#\d+\s*", "")
     marker = F.regexp_replace(F.lower(F.regexp_extract(line, EVENT_RE, 2)), r"\.$", "")
     return ev.select(
         "doc_id",

@@ -54,8 +54,12 @@ def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return sch.summary(unique, sch.new_events(unique, t.sports_schedule))
 
 
+# Nulls, empty strings and outer blanks come back as they were written.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def read_schedule(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SPORTS_SCHEDULE).option("header", True).csv(path)
+    return spark.read.schema(SPORTS_SCHEDULE).options(**CSV_OPTIONS).csv(path)
 
 
 def ingest(spark: SparkSession, pages: DataFrame, schedule_path: str, seed: DataFrame | None = None) -> dict:
@@ -70,7 +74,7 @@ def ingest(spark: SparkSession, pages: DataFrame, schedule_path: str, seed: Data
     if not exists:
         if seed is None:
             seed = spark.createDataFrame([], SPORTS_SCHEDULE)
-        seed.select(*SCHEDULE_COLUMNS).write.mode("append").option("header", True).csv(schedule_path)
+        seed.select(*SCHEDULE_COLUMNS).write.mode("append").options(**CSV_OPTIONS).csv(schedule_path)
     stored = read_schedule(spark, schedule_path)
     unique = sch.dedupe(scraped_events(pages))
     new = sch.new_events(unique, stored)
@@ -80,7 +84,7 @@ def ingest(spark: SparkSession, pages: DataFrame, schedule_path: str, seed: Data
     counts = sch.summary(unique, new_rows).first().asDict()
     log.info("schedule ingest: %s", counts)
     if counts["new_events"] > 0:
-        new_rows.select(*SCHEDULE_COLUMNS).write.mode("append").option("header", True).csv(schedule_path)
+        new_rows.select(*SCHEDULE_COLUMNS).write.mode("append").options(**CSV_OPTIONS).csv(schedule_path)
     return counts
 
 

@@ -104,3 +104,16 @@ def test_ingest_is_idempotent(spark, pages, tmp_dir):
     second = ingest.ingest(spark, pages, path, seed=stored)
     assert second["new_events"] == 0
     assert ingest.read_schedule(spark, path).count() == n
+
+
+def test_stored_games_stay_as_they_are(spark, tmp_dir):
+    import os
+
+    from lotcast.plans import schedule_ingest
+    from lotcast.sources import schemas
+
+    rows = [("2026-04-04", "Saturday", "softball", "home", "", " 4:00 PM ", None, "low"), (None, "", 'a "b", c', "away", "#", "\\", "x\\", "none")]
+    pages = spark.createDataFrame([], schemas.TABLES["schedule_pages"])
+    path = os.path.join(tmp_dir, "schedule")
+    schedule_ingest.ingest(spark, pages, path, seed=spark.createDataFrame(rows, schemas.SPORTS_SCHEDULE))
+    assert sorted(map(tuple, schedule_ingest.read_schedule(spark, path).collect()), key=str) == sorted(rows, key=str)
