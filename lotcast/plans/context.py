@@ -104,12 +104,12 @@ def time_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return targets.select("target_time", *time_encodings("target_time"))
 
 
-def semester_features(spark: SparkSession, base_dir: str, tier: str = "lgb_v3", d0=None, d1=None) -> DataFrame:
-    """Semester week and weeks until finals per date (default: the snapshot span), with
-    the tier's configured term bounds, else the calendar's."""
+def semester_features(spark: SparkSession, base_dir: str, tier: str = "lgb_v3", d0="2026-01-05", d1="2026-05-05") -> DataFrame:
+    """Semester week and weeks until finals per date from d0 to d1 (default: the spring
+    2026 term), with the tier's configured term bounds, else the calendar's."""
     use_utc(spark)
     t = Tables(spark, base_dir)
-    dates = ctx.date_range(spark, d0, d1) if d0 is not None else _span_dates(t)
+    dates = ctx.date_range(spark, d0, d1)
     day = ctx.attach_context(dates, "date", t.academic_calendar, t.sports_schedule, t.campus_disruptions, t.campus_events, parts=("calendar",))
     bounds = _term_bounds(t, tier)
     joined = day.crossJoin(F.broadcast(bounds))

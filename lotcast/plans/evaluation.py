@@ -189,9 +189,13 @@ def _pairs(spark: SparkSession, base_dir: str, start=None, end=None, require_pre
 
 def match_nearest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged forecast entry with the nearest observation of its feed and lot
-    within 240 s; unmatched forecasts are dropped (count them with ``unmatched_count``
-    on ``match_forecasts(..., keep_unmatched=True)``)."""
-    return _pairs(spark, base_dir).select(*PAIR_COLUMNS)
+    within 240 s. Unmatched forecasts are dropped; the run that computes the result counts
+    them as ``unmatched`` in the observed metrics ``match_nearest``."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    pairs = match_forecasts(t.forecast_log, t.lot_snapshots, keep_unmatched=True)
+    counted = pairs.observe("match_nearest", F.count_if(F.col("actual_time").isNull()).alias("unmatched"))
+    return counted.where(F.col("actual_time").isNotNull()).select(*PAIR_COLUMNS)
 
 
 def accuracy_overall(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,8 +278,10 @@ def evaluate(
     return levels
 
 
-def evaluate_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return evaluate(spark, base_dir)
+def evaluate_forecasts(spark: SparkSession, base_dir: str, horizon_csv: str | None = None) -> DataFrame:
+    """Accuracy at all levels; the rows per tier and horizon are also written as CSV, to a
+    new folder unless one is given."""
+    return evaluate(spark, base_dir, horizon_csv=horizon_csv or job_folder(spark, "horizon_accuracy"))
 
 
 def write_metrics_csv(tier_horizon: DataFrame, path: str) -> DataFrame:

@@ -39,10 +39,10 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
         _count(F.col("data").isNull() & F.col("data_json").isNull()).alias("no_payload"),
         _count(F.col("data").isNotNull() & (F.size("data") == 0)).alias("empty_payload"),
         _count(F.col("created_at").isNotNull() & late).alias("late"),
-        F.sum(F.coalesce(F.size(vals), F.lit(0))).cast("long").alias("readings"),
-        F.sum(F.coalesce(F.size(F.filter(vals, lambda v: v.isNull())), F.lit(0))).cast("long").alias("null_readings"),
-        F.sum(F.coalesce(F.size(F.filter(vals, lambda v: v > 1)), F.lit(0))).cast("long").alias("over_one"),
-        F.sum(F.coalesce(F.size(F.filter(vals, lambda v: v < 0)), F.lit(0))).cast("long").alias("below_zero"),
+        F.sum(F.greatest(F.lit(0), F.size(vals))).cast("long").alias("readings"),
+        F.sum(F.greatest(F.lit(0), F.size(F.filter(vals, lambda v: v.isNull())))).cast("long").alias("null_readings"),
+        F.sum(F.greatest(F.lit(0), F.size(F.filter(vals, lambda v: v > 1)))).cast("long").alias("over_one"),
+        F.sum(F.greatest(F.lit(0), F.size(F.filter(vals, lambda v: v < 0)))).cast("long").alias("below_zero"),
     )
 
 
@@ -115,10 +115,10 @@ def forecast_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         _count(F.col("data").isNull()).alias("null_map"),
         _count(F.col("data").isNotNull() & (F.size("data") == 0)).alias("empty_map"),
         _count(retried).alias("retried"),
-        F.sum(F.coalesce(F.size(vals), F.lit(0))).cast("long").alias("entries"),
-        F.sum(F.coalesce(F.size(F.filter(vals, crossed)), F.lit(0))).cast("long").alias("crossed"),
+        F.sum(F.greatest(F.lit(0), F.size(vals))).cast("long").alias("entries"),
+        F.sum(F.greatest(F.lit(0), F.size(F.filter(vals, crossed)), F.lit(0))).cast("long").alias("crossed"),
         F.sum(
-            F.coalesce(F.size(F.filter(vals, lambda v: v["confidence_low"].isNull() | v["confidence_high"].isNull())), F.lit(0))
+            F.greatest(F.lit(0), F.size(F.filter(vals, lambda v: v["confidence_low"].isNull() | v["confidence_high"].isNull())), F.lit(0))
         ).cast("long").alias("null_bound"),
     )
 
