@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotcast.functions.metrics import accuracy_aggs, error, in_band
+from lotcast.functions.timecols import floor_5min
 
 # Report tiers in report order.
 REPORT_TIERS = ["lgb", "lgb_v3", "lgb_24h"]
@@ -179,6 +180,34 @@ def error_quantiles_by_horizon(pairs: DataFrame, tiers=REPORT_TIERS, accuracy: i
     )
 
 
+def shadow_vs_live(pairs: DataFrame, live: str, shadow: str) -> DataFrame:
+    """Compare two tiers on the pairs they share: same feed, lot, target time and run (insert
+    time floored to 5 minutes; the latest try of a retried run counts).
+
+    Both tiers' pairs meet in one aggregation by run, so no join is needed. Rows per feed and
+    lot, and one over all with both null.
+    """
+    latest = F.struct("created_at", "forecast_id")
+    error = F.abs(F.col("prediction") - F.col("actual"))
+    shared = (
+        pairs.groupBy("feed", "lot", "target_time", floor_5min("created_at").alias("run"))
+        .agg(*[F.max_by(error, F.when(F.col("model_tier") == tier, latest)).alias(name) for tier, name in ((live, "live"), (shadow, "shadow"))])
+        .where(F.col("live").isNotNull() & F.col("shadow").isNotNull())
+        .withColumn("day", F.to_date("target_time"))
+    )
+    by_day = shared.groupingSets([["feed", "lot", "day"], ["day"]], "feed", "lot", "day").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("k"), F.sum("live").alias("live"), F.sum("shadow").alias("shadow")
+    )
+    better = (F.col("live") - F.col("shadow")) / F.col("k") > 0.000001
+    return by_day.groupBy("level", "feed", "lot").agg(
+        F.sum("k").alias("n"),
+        (F.sum("live") / F.sum("k")).alias("live_mae"),
+        (F.sum("shadow") / F.sum("k")).alias("shadow_mae"),
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(better).alias("days_shadow_better"),
+    ).drop("level")
+
+
 def sample_errors(pairs: DataFrame, tiers=REPORT_TIERS, n: int = 10, seed: int = 42) -> DataFrame:
     """Up to n pairs per tier, chosen by a seeded hash of the pair key (repeatable).
 

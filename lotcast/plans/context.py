@@ -46,9 +46,11 @@ def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("target_time", *ctx.EVENT_COLUMNS)
 
 
-def weather_hourly_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def weather_hourly_latest(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed payloads into the stored hourly weather (a new table unless its
+    folder is given) and return it."""
     use_utc(spark)
-    return wx.weather_hourly_latest(Tables(spark, base_dir).weather_payloads)
+    return wx.store_hourly(Tables(spark, base_dir).weather_payloads, table or job_folder(spark, "weather_by_hour"))
 
 
 def enrich_weather(spark: SparkSession, base_dir: str) -> DataFrame:

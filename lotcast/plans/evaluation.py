@@ -245,6 +245,15 @@ def band_coverage_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.band_coverage_by_hour(_pairs(spark, base_dir))
 
 
+def shadow_vs_live(spark: SparkSession, base_dir: str, live: str = "lgb", shadow: str = "lgb_v3") -> DataFrame:
+    """Error of the live and the shadow tier where both forecast the same lot and target
+    from the same run, per lot and (feed and lot null) over all of them."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    runs = t.forecast_log.where(F.col("model_tier").isin(live, shadow) & F.col("created_at").isNotNull())
+    return reports.shadow_vs_live(match_forecasts(runs, t.lot_snapshots, require_prediction=True), live, shadow)
+
+
 def sample_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sample_errors(_pairs(spark, base_dir))
 
@@ -451,3 +460,22 @@ SELECT model_tier, CAST(hour(timezone('America/New_York', target_time)) AS INTEG
          AS within_band_pct
 FROM pairs WHERE model_tier IN ('lgb', 'lgb_v3', 'lgb_24h')
 GROUP BY ALL"""
+
+SHADOW_VS_LIVE_SQL = f"""WITH {PAIRS_CTE},
+runs AS (
+  SELECT *, floor(epoch_us(created_at) / 300000000) AS run FROM pairs
+  WHERE prediction IS NOT NULL AND created_at IS NOT NULL AND model_tier IN ('lgb', 'lgb_v3')),
+kept AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (
+    PARTITION BY model_tier, feed, lot, run, target_time ORDER BY created_at DESC, forecast_id DESC) = 1),
+both_tiers AS (
+  SELECT l.feed, l.lot, CAST(timezone('UTC', l.target_time) AS DATE) AS day,
+         abs(l.prediction - l.actual) AS le, abs(s.prediction - s.actual) AS se
+  FROM kept l JOIN kept s USING (feed, lot, run, target_time)
+  WHERE l.model_tier = 'lgb' AND s.model_tier = 'lgb_v3'),
+days AS (
+  SELECT grouping(feed) AS total, feed, lot, day, count(*) AS n, sum(le) AS le, sum(se) AS se
+  FROM both_tiers GROUP BY GROUPING SETS ((feed, lot, day), (day)))
+SELECT feed, lot, sum(n)::BIGINT, sum(le) / sum(n), sum(se) / sum(n), count(*),
+       count(*) FILTER (le / n - se / n > 0.000001)
+FROM days GROUP BY total, feed, lot"""

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from lotcast.plans import context, evaluation, quality, snapshots
+from lotcast.plans import context, evaluation, patterns, quality, snapshots
 
-TABLES = ["lot_snapshots", "forecast_log", "sports_schedule", "campus_events", "academic_calendar", "campus_disruptions"]
+TABLES = ["lot_snapshots", "forecast_log", "sports_schedule", "campus_events", "academic_calendar", "campus_disruptions", "model_bundles"]
 
 CASES = {
     "match_nearest": (evaluation.match_nearest, evaluation.MATCH_NEAREST_SQL),
@@ -18,6 +18,8 @@ CASES = {
     "accuracy_early_horizons": (evaluation.accuracy_early_horizons, evaluation.ACCURACY_EARLY_HORIZONS_SQL),
     "persistence_error_by_horizon": (evaluation.persistence_error_by_horizon, evaluation.PERSISTENCE_ERROR_BY_HORIZON_SQL),
     "band_coverage_by_hour": (evaluation.band_coverage_by_hour, evaluation.BAND_COVERAGE_BY_HOUR_SQL),
+    "shadow_vs_live": (evaluation.shadow_vs_live, evaluation.SHADOW_VS_LIVE_SQL),
+    "retrain_check": (patterns.retrain_check, patterns.RETRAIN_CHECK_SQL),
     "explode_snapshots": (snapshots.explode_snapshots, snapshots.EXPLODE_SNAPSHOTS_SQL),
     "explode_forecasts": (snapshots.explode_forecasts, snapshots.EXPLODE_FORECASTS_SQL),
     "minutes_ahead": (snapshots.minutes_ahead, snapshots.MINUTES_AHEAD_SQL),
