@@ -1,11 +1,10 @@
 """Per-series linear models fitted from sufficient statistics.
 
-Each partition folds its rows into X'X, X'y and n per series key with NumPy
-(``mapInPandas``), Spark sums those partials per key (a handful of small arrays per
-key and partition), and a tiny per-key solve gives ridge coefficients. No series is
-ever gathered into one task, however many rows it has. Scoring is a dot product in JVM
-expressions against a coefficient table broadcast by key (bounded by the number of
-configured series).
+Each partition folds its rows into X'X and X'y per series key with NumPy
+(``mapInPandas``), Spark sums every matrix element over the partitions, and a tiny
+per-key solve gives ridge coefficients. Neither a series nor its partial matrices are
+ever gathered into one task, however many rows and partitions there are. Scoring is a
+dot product in JVM expressions against the coefficients joined by key.
 """
 
 from __future__ import annotations
@@ -14,14 +13,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stats_schema(keys: Sequence[str]) -> str:
-    return ", ".join([*(f"{k} string" for k in keys), "xtx array<double>", "xty array<double>", "n long"])
-
-
 def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, ridge: float = 1e-3) -> DataFrame:
     """Ridge regression of ``label`` on ``features`` (plus intercept) per key.
 
@@ -43,39 +38,32 @@ def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label
             for key, idx in pdf.groupby(keys, sort=False).indices.items():
                 key = key if isinstance(key, tuple) else (key,)
                 xs, ys = x[idx], y[idx]
-                xtx, xty, n = acc.get(key, (np.zeros((d, d)), np.zeros(d), 0))
-                acc[key] = (xtx + xs.T @ xs, xty + xs.T @ ys, n + len(idx))
+                # Columns of the sum: X'X, then X'y.
+                acc[key] = acc.get(key, 0.0) + xs.T @ np.column_stack([xs, ys])
         if acc:
-            out = [dict(zip(keys, k), xtx=v[0].ravel().tolist(), xty=v[1].tolist(), n=v[2]) for k, v in acc.items()]
-            yield pd.DataFrame(out)
-
-    stats = rows.mapInPandas(partials, _stats_schema(keys))
-
-    def add(a: Column, b: Column) -> Column:
-        return F.zip_with(a, b, lambda u, v: u + v)
+            yield pd.DataFrame([dict(zip(keys, k), sums=v.ravel().tolist()) for k, v in acc.items()])
 
-    summed = stats.groupBy(*keys).agg(
-        F.aggregate(F.collect_list("xtx"), F.array_repeat(F.lit(0.0), d * d), add).alias("xtx"),
-        F.aggregate(F.collect_list("xty"), F.array_repeat(F.lit(0.0), d), add).alias("xty"),
-        F.sum("n").alias("n"),
-    )
+    key_fields = [f"{k} string" for k in keys]
+    stats = rows.mapInPandas(partials, ", ".join([*key_fields, "sums array<double>"]))
+    elements = stats.select(*keys, F.posexplode("sums").alias("place", "v")).groupBy(*keys, "place").agg(F.sum("v").alias("v"))
+    # d * (d + 1) elements per key, whatever the number of rows.
+    summed = elements.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("place", "v")))["v"].alias("sums"))
 
     def solve(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reg = ridge * np.eye(d)
+        reg[0, 0] = 0.0
         for pdf in it:
-            coefs = []
-            for xtx, xty in zip(pdf["xtx"], pdf["xty"]):
-                a = np.asarray(xtx, dtype=float).reshape(d, d)
-                reg = ridge * np.eye(d)
-                reg[0, 0] = 0.0
-                coefs.append(np.linalg.lstsq(a + reg, np.asarray(xty, dtype=float), rcond=None)[0].tolist())
-            yield pdf[keys + ["n"]].assign(coef=coefs)
+            sums = [np.asarray(s, dtype=float).reshape(d, d + 1) for s in pdf["sums"]]
+            coefs = [np.linalg.lstsq(s[:, :d] + reg, s[:, d], rcond=None)[0].tolist() for s in sums]
+            # The intercept's own element of X'X counts the rows.
+            yield pdf[keys].assign(n=[round(s[0, 0]) for s in sums], coef=coefs)
 
-    return summed.mapInPandas(solve, ", ".join([*(f"{k} string" for k in keys), "n long", "coef array<double>"]))
+    return summed.mapInPandas(solve, ", ".join([*key_fields, "n long", "coef array<double>"]))
 
 
 def predict_linear(df: DataFrame, coefs: DataFrame, keys: Sequence[str], features: Sequence[str], out: str = "prediction") -> DataFrame:
     """Dot product of each row's features (intercept first) with its key's coefficients."""
     x = F.array(F.lit(1.0), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
-    joined = df.join(F.broadcast(coefs.select(*keys, "coef")), list(keys), "left")
+    joined = df.join(coefs.select(*keys, "coef"), list(keys), "left")
     dot = F.aggregate(F.zip_with(x, F.col("coef"), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
     return joined.withColumn(out, dot).drop("coef")

@@ -75,28 +75,23 @@ def accuracy_by_horizon(pairs: DataFrame, tiers=REPORT_TIERS) -> DataFrame:
 def accuracy_early_horizons(pairs: DataFrame, tiers=REPORT_TIERS, horizons=(5, 10, 15)) -> DataFrame:
     """n, mae, rmse, r2 at the first horizons for each tier with pairs; empty cells kept.
 
-    The cell grid (tiers present x three horizons) is tiny and built from the data, so
-    the left join needs no shuffle of the pairs beyond the aggregate.
+    The pairs are aggregated once, later horizons as one further cell that shows their tier
+    to be present; the few cells of a tier are then laid out on its horizons.
     """
-    p = listed(pairs, tiers)
-    present = p.select("model_tier").distinct()
-    grid = present.crossJoin(
-        p.sparkSession.createDataFrame([(h,) for h in horizons], "minutes_ahead int")
-    )
-    cells = (
-        p.where(F.col("minutes_ahead").isin(list(horizons)))
-        .groupBy("model_tier", "minutes_ahead")
-        .agg(*accuracy_aggs(band=False))
-    )
+    early = F.when(F.col("minutes_ahead").isin(list(horizons)), F.col("minutes_ahead"))
+    cells = listed(pairs, tiers).groupBy("model_tier", early.alias("h")).agg(*accuracy_aggs(band=False))
+    by_tier = cells.groupBy("model_tier").agg(F.collect_list(F.struct("h", "n", "mae", "rmse", "r2")).alias("cells"))
+    grid = by_tier.select("model_tier", "cells", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("minutes_ahead"))
+    cell = F.get(F.filter("cells", lambda c: c["h"] == F.col("minutes_ahead")), F.lit(0))
     return (
-        grid.join(cells, ["model_tier", "minutes_ahead"], "left")
+        grid.withColumn("cell", cell)
         .select(
             "model_tier",
             "minutes_ahead",
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-            "mae",
-            "rmse",
-            "r2",
+            F.coalesce("cell.n", F.lit(0)).cast("long").alias("n"),
+            "cell.mae",
+            "cell.rmse",
+            "cell.r2",
         )
         .orderBy(tier_order(tiers), "minutes_ahead")
     )

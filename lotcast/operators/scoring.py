@@ -149,16 +149,19 @@ def ensemble_band(members: Column) -> tuple[Column, Column, Column]:
     return clip01(mean), F.greatest(F.lit(0.0), mean - 2 * sd), F.least(F.lit(1.0), mean + 2 * sd)
 
 
-def recursive_steps(lags: Column, steps: list[tuple[int, "callable"]]) -> Column:
+def recursive_steps(rows: DataFrame, lags: str, steps: list[tuple[int, "callable"]]) -> DataFrame:
     """Chain multi-step forecasts: each step's clipped model value is pushed onto the
-    front of the lag list feeding the next step. Returns array<struct<step, prediction>>."""
-    outs = []
-    cur = lags
+    front of the lag list ``lags`` feeding the next step. Returns one row per row and step:
+    the columns of ``rows`` without ``lags``, then step_minutes and prediction.
+
+    Every step is a projection of its own, so a step reads the value of the one before
+    instead of repeating its expression."""
+    keep = [c for c in rows.columns if c != lags]
     for step, model in steps:
-        p = clip01(model(cur))
-        outs.append(F.struct(F.lit(step).alias("step_minutes"), p.alias("prediction")))
-        cur = F.concat(F.array(p), cur)
-    return F.array(*outs)
+        rows = rows.withColumn(f"_step_{step}", clip01(model(F.col(lags))))
+        rows = rows.withColumn(lags, F.concat(F.array(f"_step_{step}"), F.col(lags)))
+    outs = [F.struct(F.lit(step).alias("step_minutes"), F.col(f"_step_{step}").alias("prediction")) for step, _ in steps]
+    return rows.select(*keep, F.inline(F.array(*outs)))
 
 
 def mean_of_first(n: int):

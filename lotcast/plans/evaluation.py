@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotcast.functions.metrics import accuracy_aggs
@@ -115,10 +115,10 @@ def persistence_error(snapshots: DataFrame, horizons=range(5, 181, 5), tolerance
     value is forecast for origin floor + h, matched to the nearest observation.
 
     The origin x horizon grid is never shuffled. Matched values on the 5-minute grid
-    come from ``grid_nearest``; origins and matched slots meet per (series, day) - the
-    first hours of each day are copied into the previous day's group - and each origin
-    reads the value h minutes ahead through a range-window frame. The per-horizon rows
-    exist only inside the final partial aggregation.
+    come from ``grid_nearest`` and are laid out as one array per (series, day), which also
+    holds the first hours of the next day. Each origin joins the array of its day and reads
+    the value h minutes ahead by position. The per-horizon rows exist only inside the final
+    partial aggregation.
     """
     steps = [int(h) // 5 for h in horizons]
     per_day = 288
@@ -126,19 +126,21 @@ def persistence_error(snapshots: DataFrame, horizons=range(5, 181, 5), tolerance
     matched = grid_nearest(obs, tolerance_s)
     day = F.floor(F.col("slot") / F.lit(per_day))
     owners = F.array_distinct(F.array(day, F.floor((F.col("slot") - max(steps)) / F.lit(per_day))))
-    a_rows = matched.select(
-        "feed", "lot", F.explode(owners).alias("_g"), "slot", F.lit(1).alias("_kind"),
-        F.lit(None).cast("double").alias("v"), F.col("actual").alias("a"),
+    place = (F.col("slot") - F.col("day") * per_day).cast("int")
+    entries = F.collect_list(F.struct(place.alias("place"), "actual"))
+    days = (
+        matched.select("feed", "lot", F.explode(owners).alias("day"), "slot", "actual")
+        .groupBy("feed", "lot", "day")
+        .agg(F.map_from_entries(entries).alias("at"))
+        .select("feed", "lot", "day", F.transform(
+            F.sequence(F.lit(0), F.lit(per_day + max(steps) - 1)), lambda i: F.try_element_at("at", i)
+        ).alias("values"))
     )
-    o_slot = F.floor(F.unix_micros("actual_time") / F.lit(STEP_US))
-    o_rows = obs.select("feed", "lot", o_slot.alias("slot"), F.col("actual").alias("v")).select(
-        "feed", "lot", day.alias("_g"), "slot", F.lit(0).alias("_kind"), "v", F.lit(None).cast("double").alias("a")
-    )
-    w = Window.partitionBy("feed", "lot", "_g").orderBy("slot")
-    ahead = [F.max("a").over(w.rangeBetween(k, k)).alias(f"a{k}") for k in steps]
-    looked = o_rows.unionByName(a_rows).select("_kind", "v", *ahead).where(F.col("_kind") == 0)
-    pairs = F.explode(F.array(*[F.struct(F.lit(k * 5).alias("h"), F.col(f"a{k}").alias("a")) for k in steps]))
-    long = looked.select("v", pairs.alias("p")).where(F.col("p.a").isNotNull()).select(
+    slot = F.floor(F.unix_micros("actual_time") / F.lit(STEP_US))
+    origins = obs.select("feed", "lot", slot.alias("slot"), F.col("actual").alias("v")).withColumn("day", day)
+    looked = origins.select("feed", "lot", "day", place.alias("place"), "v").join(days, ["feed", "lot", "day"])
+    ahead = [F.struct(F.lit(k * 5).alias("h"), F.get("values", F.col("place") + k).alias("a")) for k in steps]
+    long = looked.select("v", F.explode(F.array(*ahead)).alias("p")).where(F.col("p.a").isNotNull()).select(
         F.col("p.h").alias("minutes_ahead"), F.col("v").alias("prediction"), F.col("p.a").alias("actual")
     )
     return (
@@ -160,7 +162,8 @@ def skill_vs_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     t = Tables(spark, base_dir)
     pairs = reports.listed(match_forecasts(t.forecast_log, t.lot_snapshots)).where(F.col("minutes_ahead").isNotNull())
-    runs = pairs.select("feed", "lot", "created_at").distinct()
+    logged = reports.listed(flatten_forecasts(t.forecast_log, dedupe=False)).where(F.col("created_at").isNotNull())
+    runs = logged.select("feed", "lot", "created_at").distinct()
     obs = observations(t.lot_snapshots).select("feed", "lot", "actual_time", F.col("actual").alias("persist"))
     last = latest_at_or_before(runs, obs, ["feed", "lot"], "created_at", "actual_time", "persist")
     joined = pairs.join(last.where(F.col("persist").isNotNull()).select("feed", "lot", "created_at", "persist"),

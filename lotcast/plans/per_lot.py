@@ -3,8 +3,9 @@
 Every (feed, lot) series gets a ridge model of occupancy on the baseline features
 (time encodings, calendar, home games, disruptions, weather) of the time being
 forecast, and for 30 and 60 minutes ahead a model that also reads the origin's
-strided lags. A forecast row is routed to its series' model by a join on
-(series, model); a series without observations has no model and a null prediction.
+strided lags. Models learn only from readings before the first run they forecast. A
+forecast row is routed to its series' model by a join on (series, model); a series
+without earlier readings has no model and a null prediction.
 """
 
 from __future__ import annotations
@@ -52,15 +53,25 @@ def padded_lags(c: str = "lags") -> list:
 
 
 def forecast_per_lot(spark: SparkSession, base_dir: str, horizons=PER_LOT_HORIZONS) -> DataFrame:
-    """Fit per (feed, lot) a lag-free baseline model on all observations and, for 30 and
-    60 minutes ahead, models that also read the strided lags of the origin; then
-    forecast every logged lgb run's lots at 30, 60, 90 and 120 minutes. A row goes to
-    its series' lag model for its horizon when one was fitted, else to the baseline."""
+    """Fit per (feed, lot) a lag-free baseline model and, for 30 and 60 minutes ahead,
+    models that also read the strided lags of the origin, on all readings before the first
+    logged lgb run of the feed; then forecast every such run's lots at 30, 60, 90 and 120
+    minutes. A row goes to its series' lag model for its horizon when one was fitted, else
+    to the baseline."""
     use_utc(spark)
     t = Tables(spark, base_dir)
     hourly = wx.weather_hourly_latest(t.weather_payloads)
     lots = snap.feed_lots(t.lot_snapshots, t.model_bundles).select("feed", "lot")
-    obs = snap.observations(t.lot_snapshots).join(lots, ["feed", "lot"], "left_semi")
+    origins = (
+        t.forecast_log.where((F.col("model_tier") == "lgb") & F.col("created_at").isNotNull())
+        .select("feed", F.col("created_at").alias("origin")).distinct()
+    )
+    known = origins.groupBy("feed").agg(F.min("origin").alias("first_run"))
+
+    def before_first_run(readings: DataFrame) -> DataFrame:
+        return readings.join(known, "feed").where(F.col("actual_time") < F.col("first_run")).drop("first_run")
+
+    obs = before_first_run(snap.observations(t.lot_snapshots).join(lots, ["feed", "lot"], "left_semi"))
     train = with_baseline(obs.select("feed", "lot", F.col("actual_time").alias("t"), "actual"), "t", t, hourly)
     base_coefs = fit_ridge(train, ["feed", "lot"], BASELINE_FEATURES, "actual").withColumn("model", F.lit("baseline"))
 
@@ -70,16 +81,12 @@ def forecast_per_lot(spark: SparkSession, base_dir: str, horizons=PER_LOT_HORIZO
     probes = lagged.withColumn("horizon_minutes", F.explode(F.array(*[F.lit(h) for h in LAG_MODELS]))).withColumn(
         "target_time", floor_5min("created_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_minutes"))
     )
-    obs_m = snap.observations(t.lot_snapshots, dedupe=False).select("feed", "lot", "actual_time", "actual")
+    obs_m = before_first_run(snap.observations(t.lot_snapshots, dedupe=False).select("feed", "lot", "actual_time", "actual"))
     labelled = nearest_match(probes, obs_m, ["feed", "lot"], "target_time", "actual_time", "actual", tolerance_s=240)
     labelled = with_baseline(labelled, "target_time", t, hourly)
     model_name = F.create_map(*[x for h, m in LAG_MODELS.items() for x in (F.lit(h), F.lit(m))])[F.col("horizon_minutes")]
     lag_coefs = fit_ridge(labelled.withColumn("model", model_name), ["feed", "lot", "model"], BASELINE_FEATURES + LAG_FEATURES, "actual")
 
-    origins = (
-        t.forecast_log.where((F.col("model_tier") == "lgb") & F.col("created_at").isNotNull())
-        .select("feed", F.col("created_at").alias("origin")).distinct()
-    )
     grid = origins.join(lots, "feed").withColumn(
         "horizon_minutes", F.explode(F.array(*[F.lit(int(h)) for h in horizons]))
     ).withColumn("target_time", floor_5min("origin") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_minutes")))

@@ -90,8 +90,9 @@ def test_recursive_steps(spark):
     from lotcast.plans.forecasting import RECURSIVE_STEPS
 
     df = spark.createDataFrame([([0.4, 0.2],)], "lags array<double>")
-    out = df.select(F.explode(scoring.recursive_steps(F.col("lags"), RECURSIVE_STEPS)).alias("s")).collect()
-    got = [round(r.s.prediction, 6) for r in out]
+    out = scoring.recursive_steps(df, "lags", RECURSIVE_STEPS).collect()
+    assert [r.step_minutes for r in out] == [30, 60, 90, 105, 120]
+    got = [round(r.prediction, 6) for r in out]
     s30 = 0.3
     s60 = (0.3 + 0.4 + 0.2) / 3
     s90 = 0.9 * s60 + 0.05
