@@ -147,16 +147,6 @@ def _ema_chain(alpha: float) -> Column:
     return total
 
 
-def ema(history: Column, alpha: float) -> Column:
-    """EMA of an oldest-first array (for histories built elsewhere)."""
-    a = F.lit(alpha)
-    return F.aggregate(
-        F.slice(history, 2, HISTORY_ROWS),
-        F.element_at(history, 1),
-        lambda e, x: a * x + (F.lit(1.0) - a) * e,
-    )
-
-
 def bounded_ema(series: DataFrame) -> DataFrame:
     p = _filled_history(series)
     p = p.select("*", *[_ema_chain(a).alias(n) for n, a in EMA_ALPHAS.items()])

@@ -11,6 +11,7 @@ the JVM with no Python per row.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from dataclasses import dataclass, field
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from lotcast.functions.numeric import clip01, finalize
 
+log = logging.getLogger(__name__)
+
 TARGET_MODES = ("absolute", "residual")
 OUTPUTS = {"point": "prediction", "lower": "confidence_low", "upper": "confidence_high"}
 
@@ -108,16 +111,17 @@ def bundle_config(bundles: DataFrame, tier: str) -> dict:
 
 
 def load_bundles(spark: SparkSession, root: str, required=(), optional=()) -> dict[str, Bundle]:
-    """Load stored bundles by tier; a missing required one fails, an optional one is
-    skipped."""
+    """Load stored bundles by tier; a required one that can't be loaded fails, an optional
+    one is logged and skipped."""
     out = {}
     for tier in [*required, *optional]:
         path = os.path.join(root, tier)
         try:
             out[tier] = Bundle.load(spark, path)
-        except Exception:
+        except Exception as exc:
             if tier in required:
                 raise
+            log.warning("optional bundle %s skipped: %s", tier, exc)
     return out
 
 

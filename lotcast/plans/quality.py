@@ -123,8 +123,7 @@ def forecast_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Run cadence per tier, seconds between scheduled runs.
-RUN_STEP_S = {"lgb": 300, "lgb_v3": 300, "lgb_24h": 3600}
+# A run written more than this many seconds after its slot rounds to another horizon.
 LATE_RUN_S = 150
 
 

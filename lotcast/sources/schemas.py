@@ -144,26 +144,3 @@ TABLES = {
 }
 
 # Flat (long) forms used inside the jobs.
-FLAT_FORECAST = T.StructType(
-    [
-        T.StructField("forecast_id", T.LongType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("target_time", T.TimestampType()),
-        T.StructField("model_tier", T.StringType()),
-        T.StructField("lot", T.StringType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("confidence_low", T.DoubleType()),
-        T.StructField("confidence_high", T.DoubleType()),
-    ]
-)
-
-OBSERVATION = T.StructType(
-    [
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("actual_time", T.TimestampType()),
-        T.StructField("lot", T.StringType()),
-        T.StructField("actual", T.DoubleType()),
-    ]
-)

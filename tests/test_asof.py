@@ -44,8 +44,8 @@ def test_target_matches_within_240s(spark):
     # Target 12:05; actual at 12:05 or 12:07 matches, at 12:15 does not.
     t = dt.datetime(2026, 3, 1, 12, 5)
     for minute, expect in ((5, True), (7, True), (15, False)):
-        obs = [("CRI", dt.datetime(2026, 3, 1, 12, minute), 0.48)]
-        got = run_nearest(spark, [(1, "CRI", t)], obs, 240)
+        obs = [("Quay 4", dt.datetime(2026, 3, 1, 12, minute), 0.37)]
+        got = run_nearest(spark, [(1, "Quay 4", t)], obs, 240)
         assert (1 in got) == expect
 
 

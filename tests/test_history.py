@@ -24,11 +24,11 @@ def newest(df):
 
 
 def test_deltas_count_snapshots(spark):
-    newest_first = [0.8, 0.7, 0.75, 0.6, 0.65, 0.62, 0.5]
+    newest_first = [0.9, 0.65, 0.7, 0.5, 0.6, 0.55, 0.35]
     r = newest(hist.lag_state(series(spark, newest_first[::-1])))
-    assert r.delta_5 == pytest.approx(0.1)
-    assert r.delta_15 == pytest.approx(0.2)
-    assert r.delta_30 == pytest.approx(0.3)
+    assert r.delta_5 == pytest.approx(0.25)
+    assert r.delta_15 == pytest.approx(0.4)
+    assert r.delta_30 == pytest.approx(0.55)
 
 
 def test_short_history_falls_back(spark):
