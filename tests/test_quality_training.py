@@ -1,4 +1,4 @@
-"""Quality reports, the temporal split and per-series ridge fits against brute force."""
+"""Quality reports, the temporal split, band calibration and per-series ridge fits."""
 
 import datetime as dt
 
@@ -103,3 +103,15 @@ def test_ridge_matches_numpy(spark):
     pred = predict_linear(df.where("k = 'a'").limit(1), fit_ridge(df, ["k"], ["x1", "x2"], "y", ridge=0.0), ["k"], ["x1", "x2"]).first()
     assert pred.prediction == pytest.approx(pred.y, abs=0.05)
 
+
+
+def test_calibrated_bands(spark):
+    # Validation errors of 0.1 give a half-width of 0.2, which holds one of the two test readings.
+    day = dt.timedelta(days=1)
+    rows = [("lgb", "f", "A", 5, T + i * day, 0.5, actual) for i, actual in enumerate((0.6, 0.4, 0.65, 0.8))]
+    pairs = spark.createDataFrame(
+        rows, "model_tier string, feed string, lot string, minutes_ahead int, target_time timestamp, prediction double, actual double"
+    )
+    (r,) = training.calibrate(pairs, str(T), str(T + day), str(T + 2 * day), str(T + 3 * day)).collect()
+    assert (r.n_val, r.n_test) == (2, 2)
+    assert (r.half_width, r.within_band_pct) == pytest.approx((0.2, 50.0))
