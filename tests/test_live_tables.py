@@ -55,3 +55,11 @@ def test_skill_compares_with_the_last_reading(spark, tables):
     (r,) = evaluation.skill_vs_persistence(spark, tables).collect()
     assert (r.model_tier, r.minutes_ahead, r.n) == ("lgb", 5, 1)
     assert (r.mae, r.persistence_mae, r.skill) == pytest.approx((0.1, 0.3, 2 / 3))
+
+
+def test_daily_report_covers_the_day_before(spark, tables):
+    # Both runs for 12:05 count, with errors of 0.1 and 0.5; only the band of the first holds the reading.
+    rows = evaluation.daily_report(spark, tables, str(at(5))).collect()
+    assert sorted((r.model_tier, r.feed or "", r.lot or "", r.n) for r in rows) == [("lgb", "", "", 2), ("lgb", "f", "A", 2)]
+    assert all((r.mae, r.in_band) == pytest.approx((0.3, 50.0)) for r in rows)
+    assert evaluation.daily_report(spark, tables, str(at(4))).count() == 0
