@@ -7,6 +7,8 @@ a licence applies if its sentences follow each other in that sequence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,20 @@ RULES = [
     ("Unlicense", ["unlicense"]),
     ("All rights reserved", ["reserved"]),
 ]
-# A sentence ends at a mark before a blank, or at an empty line.
-BORDER = r"(?<=[.;:!?])\s+|\n\s*\n"
+
+
+def _inner_marks() -> str:
+    """Pattern of the places inside known sentences that look like the end of one: the word
+    and mark before the blank, and the word after it. Comment signs may stand between."""
+    text = " | ".join(s for all_ in SENTENCES.values() for s in all_)
+    found = sorted(set(re.findall(r"(\w+[.;:!?])\s+(\w+)", text)))
+    return "|".join(rf"(?<=\b{re.escape(before)})[^\p{{L}}\p{{N}}]+{after}\b" for before, after in found)
+
+
+# A sentence ends at a mark before a blank, or at an empty line. It goes on where a known
+# sentence does, and after a holder's name with a full stop ("Example Inc. nor the names of").
+BORDER = rf"(?i)(?<=[.;:!?])(?!{_inner_marks()}|[^\p{{L}}\p{{N}}]+nor\s)\s+|\n\s*\n"
+HOLDER = r"^neither the name of .+? nor the names of "
 
 
 def normalised(text: Column) -> Column:
@@ -82,6 +96,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("at", "sentence"))
     # A list number in front of a sentence isn't part of it.
     plain = F.regexp_replace(normalised(F.col("sentence")), r"^\d+ (?=redistribution|neither)", "")
+    # Holders put their own name into the sentence about endorsement.
+    plain = F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of ")
     hits = rows.select("doc_id", "at", plain.alias("sentence")).join(F.broadcast(known), "sentence")
     ordered = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "name")))["name"].alias("names"))
     line = F.concat(F.lit(","), F.array_join("names", ","), F.lit(","))

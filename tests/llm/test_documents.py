@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -145,6 +146,31 @@ def test_licenses_by_sentence_order(spark, documents):
     assert found == Counter((doc, name) for doc, _, names in rows for name in names)
 
 
+def test_every_known_sentence_is_found_in_running_text(spark):
+    """Alone and wrapped in comment lines, between other made-up sentences."""
+    s = licenses.SENTENCES
+    rows = []
+    for license_, names in licenses.RULES:
+        for k in range(max(len(s[n]) for n in names)):
+            body = " ".join(s[n][min(k, len(s[n]) - 1)] for n in names)
+            wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(body, 60))
+            rows += [(license_, f"Some words come first.\n{body}\nMore words follow."), (license_, f"x = 1;\n{wrapped}\n\ny = 2")]
+    assert {n for _, names in licenses.RULES for n in names} == set(s)
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
+    assert found == [(i, license_) for i, (license_, _) in enumerate(rows)]
+
+
+def test_endorsement_sentence_with_any_holder(spark):
+    s = licenses.SENTENCES
+    first = " ".join(s[n][0] for n in ("redistribution", "source-notice", "binary-notice"))
+    # Made-up holders.
+    holders = ["the University", "Example Inc.", "Example Labs, Inc.\n * ", "the copyright holders"]
+    texts = [f"{first} {s['no-endorsement'][0].replace('the copyright holder', h)}" for h in holders]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == [(i, "BSD-3-Clause") for i in range(len(holders))]
+
+
 def test_empty_tables(no_documents, documents, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert quality.quality_verdicts(no_documents).count() == 0
