@@ -13,7 +13,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +48,46 @@ def _left_out(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ARTICLE or name in ("html", "body"):
         return False
+    return bool(NAMED_OUT & _names(attributes))
+
+
+def _names(attributes: str) -> set[str]:
+    """Words in the class, id and role of a tag."""
     named = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
-    return bool(NAMED_OUT.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())))
+    return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+
+
+def _beside_article(name: str, attributes: str) -> bool:
+    """Links, menus, comments and the like: their words don't tell where the article is."""
+    if name == "a" or name in LEFT_OUT and name != "form":
+        return True
+    names = _names(attributes) if "comment" in attributes.lower() else set()
+    return bool(names & {"comment", "comments"}) and not names & {"no", "has", "with", "without"}
+
+
+def _wrappers(tokens: list[list]) -> Callable[[int], bool]:
+    """Tells whether the closed element at a position of ``tokens`` wraps the page's article:
+    it holds the main element, the longest article element or most of the words."""
+    words, until = [0], 0
+    for i, (tag, text, attributes, close) in enumerate(tokens):
+        if close > until and _beside_article(tag, attributes):
+            until = close
+        words.append(words[-1] + (len(text.split()) if i >= until else 0))
+    size = lambda i: words[tokens[i][3] if tokens[i][3] >= 0 else -1] - words[i]
+    mains = [i for i, token in enumerate(tokens) if token[0] == "main"]
+    # Teasers in a sidebar and comments are often article elements too.
+    articles = [i for i, token in enumerate(tokens) if token[0] == "article" and (size(i) or not words[-1])]
+    article = max(articles or mains, key=size, default=-1)
+    end = tokens[article][3] if article >= 0 and tokens[article][3] >= 0 else len(tokens)
+    # What stands beside the article isn't a wrapper, however long: an advert can be longer.
+    return lambda i: any(i < j < tokens[i][3] for j in (article, *mains)) or article < i < end and 2 * size(i) > words[-1]
 
 
 def parts(page: str) -> list[tuple[str, str, bool]]:
     """(tag, text, in article) of a page in order: tags with no text, and texts with no tag.
 
-    Left-out elements are gone with all they hold; one that is never closed loses its tag
-    only, so a missing end tag can't swallow the page.
+    Left-out elements are gone with all they hold, unless they wrap the page's article; one
+    that is never closed loses its tag only, so a missing end tag can't swallow the page.
     """
     tokens: list[list] = []
     opened: dict[str, list[int]] = {}
@@ -79,13 +110,14 @@ def parts(page: str) -> list[tuple[str, str, bool]]:
             continue
     if at < len(page):
         tokens.append(["", page[at:], "", -1])
+    wraps_article = _wrappers(tokens)
     found, i, inside = [], 0, 0
     while i < len(tokens):
         tag, text, attributes, close = tokens[i]
         if tag.lstrip("/") in ARTICLE:
             inside = max(0, inside + (-1 if tag[0] == "/" else 1))
             found.append((tag, "", False))
-        elif close >= 0 and _left_out(tag, attributes, inside > 0):
+        elif close >= 0 and _left_out(tag, attributes, inside > 0) and not wraps_article(i):
             found += [(tag, "", inside > 0), ("/" + tag, "", inside > 0)]
             i = close
         else:

@@ -78,6 +78,34 @@ def test_article_without_the_rest(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+WRAPPERS = ["form id='aspnetForm'", "div class='has-sidebar'", "div class='with-sidebar'", "div class='no-sidebar'", "section class='no-comments'", "div id='modalPage'"]
+
+
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_keep_the_article(inner):
+    words = "The text of the page has some words of its own."
+    menu = "<nav><a href='/'>Home</a></nav><div class='menu'>" + "<a href='/x'>Some other page</a>" * 9 + "</div>"
+    for wrapper in WRAPPERS:
+        close = f"</{wrapper.split()[0]}>"
+        body = f"<{inner}><p>{words}</p></{inner}><div class='sidebar'>Beside it</div>"
+        for page in (f"<{wrapper}>{menu}{body}{close}", f"{menu}<{wrapper}>{body}{close}<footer>Imprint</footer>",
+                     f"<form>{menu}<{wrapper}>{body}{close}</form>", f"<main><{wrapper}>{body}{close}</main>"):
+            assert html_text.article_text(f"<html><body>{page}</body></html>", {}, 0.1) == words, page
+
+
+def test_long_comments_and_teasers_stay_out():
+    """Made-up pages whose comments are longer than the article, also as article elements."""
+    comments = "<div id='comments'>" + "<article class='comment'><p>I have a lot to say about this.</p></article>" * 5 + "</div>"
+    related = "<section class='related'><article><p>Read this too</p></article></section>"
+    aside = "<aside><article><p>A teaser of another page</p></article></aside>"
+    for text in ("<article><p>A short text of the page.</p></article>", "<div><p>A short text of the page.</p></div>"):
+        for page in (f"{aside}{text}{comments}", f"<main>{text}{comments}</main>", f"<form>{aside}{text}{comments}</form>"):
+            assert html_text.article_text(page, {}, 0.1) == "A short text of the page.", page
+    assert html_text.article_text(f"<main><article><p>A short text of the page.</p></article>{related}</main>", {}, 0.1) == "A short text of the page."
+    advert = "<div class='ad'>This made-up advert has many more words than the text that it stands beside.</div>"
+    assert html_text.article_text(f"{advert}<article><p>A short text of the page.</p></article>", {}, 0.1) == "A short text of the page."
+
+
 def test_best_stretch_equals_brute_force():
     import random
 
