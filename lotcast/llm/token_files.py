@@ -26,7 +26,9 @@ from lotcast.llm.staging import corpus_table, text_of
 from lotcast.session import job_folder
 
 SHARD_TOKENS = 1_000_000
-LEAST_REPEATS = 32
+# A rule takes 12 bytes (two symbols and a length) and each use saves a symbol of 4 bytes, so it
+# pays for itself from the fourth use.
+LEAST_REPEATS = 4
 
 SHARDS = (
     "part int, shard int, first_doc long, last_doc long, n_tokens long, start long, doc_ids binary, doc_tokens binary,"
@@ -41,22 +43,30 @@ def shorten(ids: np.ndarray, ends: np.ndarray, first_rule: int, least: int = LEA
     """
     symbols, ends = ids.astype(np.int64), ends.copy()
     rules = np.zeros((0, 2), np.int64)
+    # Once all pairs down to the least count are replaced, only pairs with a newer symbol can
+    # reach it again, so later passes look at those alone.
+    newer = 0
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        ordered = np.sort(pairs[~ends[:-1]])
+        places = np.flatnonzero(~ends[:-1] & ((symbols[:-1] >= newer) | (symbols[1:] >= newer)) if newer else ~ends[:-1])
+        pairs = pairs[places]
+        ordered = np.sort(pairs)
         edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(ordered) else np.zeros(1, np.int64)
         repeats = np.diff(edge)
         if not len(repeats) or repeats.max() < least:
             break
-        chosen = ordered[edge[:-1][repeats >= max(least, repeats.max() // 4)]]
+        enough = max(least, repeats.max() // 4)
+        chosen = ordered[edge[:-1][repeats >= enough]]
+        if enough == least:
+            newer = first_rule + len(rules)
         # A small table of hashed pairs rules out most places before the exact lookup.
         slot = lambda x: (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 20)
         table = np.zeros(1 << 20, bool)
         table[slot(chosen)] = True
-        at = np.flatnonzero(table[slot(pairs)] & ~ends[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        exact = chosen[rule] == pairs[at]
-        at, rule = at[exact], rule[exact]
+        likely = np.flatnonzero(table[slot(pairs)])
+        rule = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
+        exact = chosen[rule] == pairs[likely]
+        at, rule = places[likely[exact]], rule[exact]
         # Of matches that overlap, every second one from the left is replaced.
         opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         within = np.arange(len(at)) - np.repeat(opens, np.diff(opens, append=len(at)))

@@ -88,6 +88,13 @@ def test_token_files_round_trip(spark, documents, odd_texts, tokenizers_dir, tmp
     assert some == [r for r in rows if 4 <= r.doc_id <= 6]
 
 
+def test_rules_from_the_fourth_use():
+    """Made-up ids: one pair occurs four times and one three times, the rest once."""
+    ids = np.array([1, 2, 10, 1, 2, 11, 1, 2, 12, 1, 2, 3, 4, 13, 3, 4, 14, 3, 4], np.uint32)
+    symbols, _, rules = token_files.shorten(ids, np.arange(len(ids)) == len(ids) - 1, 20)
+    assert rules.tolist() == [[1, 2]] and len(symbols) == len(ids) - 4
+
+
 def test_grammar_shortens_and_reads_any_range():
     ids = np.tile(np.array([5, 5, 5, 7, 8, 7, 8, 9], np.uint32), 500)
     ends = np.zeros(len(ids), bool)
