@@ -22,7 +22,8 @@ def is_valid_time(c) -> Column:
 
 def floor_to(c, seconds: int) -> Column:
     """Floor an instant to a multiple of ``seconds`` since the epoch."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(col(c)) / F.lit(seconds * 1_000_000)) * seconds)
+    micros = F.unix_micros(col(c))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def floor_5min(c) -> Column:
@@ -50,8 +51,13 @@ def minutes_ahead(target, created) -> Column:
 
 def round_to_hour_half_even(c) -> Column:
     """Round an instant to the whole hour, halves to even (14:30 -> 14:00, 15:30 -> 16:00)."""
-    hours = F.bround(F.unix_micros(col(c)) / F.lit(3_600_000_000.0), 0).cast("long")
-    return F.timestamp_seconds(hours * 3600)
+    hour = 3_600_000_000
+    micros = F.unix_micros(col(c))
+    rest = F.pmod(micros, F.lit(hour))  # integers only: this runs on every forecast row
+    below = micros - rest
+    odd = F.pmod(below, F.lit(2 * hour)) > 0
+    up = (rest * 2 > hour) | ((rest * 2 == hour) & odd)
+    return F.timestamp_micros(F.when(up, below + hour).otherwise(below))
 
 
 def utc_date(c) -> Column:

@@ -82,14 +82,16 @@ def feed_lots(snapshots: DataFrame, bundles: DataFrame, tier: str = "lgb") -> Da
     return keys.join(F.broadcast(configured_lots(bundles, tier)), "lot").select("feed", "lot", "deck_index")
 
 
-def dense_snapshots(snapshots: DataFrame, bundles: DataFrame, tier: str = "lgb") -> DataFrame:
+def dense_snapshots(snapshots: DataFrame, bundles: DataFrame, tier: str = "lgb", with_listed: bool = False) -> DataFrame:
     """Snapshot x configured lot grid that keeps a position for every lot of the feed.
 
     value is the reading for the exact key, null when the key is absent, its value null
     or the payload null, so window lags count snapshots rather than readings.
+    ``with_listed`` adds whether the payload has the key.
     """
     snaps = once_per_id(valid_snapshots(snapshots).select("snapshot_id", "feed", "created_at", payload().alias("p")), "snapshot_id")
     lots = feed_lots(snapshots, bundles, tier).select("feed", "lot")
+    listed = [F.coalesce(F.map_contains_key("p", F.col("lot")), F.lit(False)).alias("listed")] if with_listed else []
     return snaps.join(lots, "feed").select(
-        "snapshot_id", "feed", "created_at", "lot", F.try_element_at("p", F.col("lot")).alias("value")
+        "snapshot_id", "feed", "created_at", "lot", F.try_element_at("p", F.col("lot")).alias("value"), *listed
     )
