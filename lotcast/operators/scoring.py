@@ -2,7 +2,7 @@
 
 A model is any Spark ML ``Transformer`` that reads feature columns and writes a
 ``prediction`` column: a fitted ``PipelineModel`` (assembler + trees) or a
-``SQLTransformer`` holding an arithmetic rule. A bundle is three of them (point, lower,
+``SQLTransformer`` holding an arithmetic rule; ``PredictModel`` makes one of a Python object. A bundle is three of them (point, lower,
 upper) plus the configuration row that fixes lots, horizons, feature order and target
 mode. Bundles persist with Spark ML's own writer, so scoring after a reload runs in
 the JVM with no Python per row.
@@ -13,8 +13,12 @@ from __future__ import annotations
 import json
 import logging
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,14 +60,43 @@ def rule(expression: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, CAST({expression} AS DOUBLE) AS prediction FROM __THIS__")
 
 
+class PredictModel:
+    """Any Python object with ``predict(rows of numbers)`` as a model of a bundle.
+
+    The object gets a two-dimensional array with the named features in order and returns one
+    number per row. It travels to each executor once and scores Arrow batches of any size;
+    a null feature is NaN. The caller keeps the object: saving a bundle covers Spark ML
+    models only.
+    """
+
+    def __init__(self, spark: SparkSession, model, features: list[str]):
+        self.features = features
+        # Pickled here, so that classes of a notebook or script reach the executors too.
+        self._shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        shared = self._shared
+
+        def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            model = cloudpickle.loads(shared.value)
+            for rows in batches:
+                values = np.asarray(model.predict(rows.to_numpy(float)), float).reshape(-1) if len(rows) else np.zeros(0)
+                if len(values) != len(rows):
+                    raise ValueError(f"the model returned {len(values)} values for {len(rows)} rows")
+                yield pd.Series(values)
+
+        inputs = F.struct(*[F.col(name).cast("double").alias(f"f{i}") for i, name in enumerate(self.features)])
+        return df.withColumn("prediction", F.pandas_udf(predict, "double")(inputs))
+
+
 @dataclass
 class Bundle:
     """Point, lower and upper models with their configuration."""
 
     tier: str
-    point: Transformer
-    lower: Transformer
-    upper: Transformer
+    point: Transformer | PredictModel
+    lower: Transformer | PredictModel
+    upper: Transformer | PredictModel
     config: dict = field(default_factory=dict)
 
     @property

@@ -140,3 +140,28 @@ def test_failing_shadow_tier_is_skipped(spark, tmp_dir):
     assert sorted(r.model_tier for r in both.collect()) == ["lgb", "lgb_v3"]
     with pytest.raises(Exception):
         score_tiers(spark, grid, {"lgb": failing}, ["lgb"], [], f"{tmp_dir}/stage3")
+
+
+@pytest.mark.parametrize("mode", ["absolute", "residual"])
+def test_user_model_equals_its_rule(spark, mode):
+    class HalfTrend:
+        """A made-up user model: reads places in the row, keeps no names."""
+
+        def __init__(self, offset):
+            self.offset = offset
+
+        def predict(self, rows):
+            return 0.5 * rows[:, 1] + rows[:, 0] / 1000 + self.offset
+
+    rows = [(float(h), d, c) for h in (5, 60, 180) for d, c in ((0.1, 0.2), (-0.3, 0.9), (None, 0.5))] * 40
+    df = spark.createDataFrame(rows, "horizon_minutes double, delta_15 double, current_capacity double").repartition(5)
+    features, offsets = ["horizon_minutes", "delta_15"], (0.0, -0.05, 0.08)
+    own = scoring.Bundle("lgb", *[scoring.PredictModel(spark, HalfTrend(o), features) for o in offsets], {"target_mode": mode})
+    rule = scoring.Bundle("lgb", *[scoring.rule(f"0.5 * delta_15 + horizon_minutes / 1000 + {o}") for o in offsets], {"target_mode": mode})
+    # Batches of another size change nothing.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = sorted(map(str, own.score(df).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == sorted(map(str, rule.score(df).collect()))
