@@ -1,10 +1,11 @@
 """Extract the article text of web pages as the best-scoring stretch of the page.
 
 Reading a page from start to end, words score positive and tags negative. The contiguous
-stretch with the highest total is the article: a linear scan finds it. How much a tag costs
-is learned from pages whose markup names the article: tags that occur inside articles cost
-next to nothing, tags of menus and footers as much as many words. Parts that are never
-article text (scripts, forms, adverts, comments and the like) are left out beforehand.
+stretch with the highest total is the article: a linear scan finds it. How much a tag costs,
+by its name and class, is learned from pages whose markup names the article: tags that occur
+inside articles cost next to nothing, tags of menus, adverts and footers as much as many
+words. Afterwards the stretch is completed to the article elements that it lies in, and parts
+in it that are never article text (forms, adverts, comments and the like) are taken out.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -22,12 +24,17 @@ from pyspark.sql import functions as F
 from lotcast.llm.staging import corpus_table
 
 LABELLED_PAGES = 2000  # most pages that the tag costs are learned from
-WORDS_PER_NAT = 3.0  # words that outweigh a tag e times as common outside articles
+WORDS_PER_NAT = 8.0  # words that outweigh a tag e times as common outside articles
+SELDOM = 0.01  # added to a tag's number per page inside and outside, so neither is zero
 LEAST_COST = 0.01
+TEXT_TAG_COST = 2.0  # most that tags of running text, lists and tables cost
+OTHER_COST = 1.0  # of a tag that no labelled page has
 
+# Outside quotes a tag ends at the next "<" at the latest, so a page is read in linear time.
+TAG_REST = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b{TAG_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({TAG_REST})>",
     re.S | re.I,
 )
 ARTICLE = ("article", "main")
@@ -40,6 +47,7 @@ NAMED_OUT = set(
     " replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+TEXT_TAGS = INLINE | set("p br hr img h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th blockquote pre figure figcaption".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -80,14 +88,18 @@ def _wrappers(tokens: list[list]) -> Callable[[int], bool]:
     article = max(articles or mains, key=size, default=-1)
     end = tokens[article][3] if article >= 0 and tokens[article][3] >= 0 else len(tokens)
     # What stands beside the article isn't a wrapper, however long: an advert can be longer.
-    return lambda i: any(i < j < tokens[i][3] for j in (article, *mains)) or article < i < end and 2 * size(i) > words[-1]
+    held = sorted([article, *mains])
+    holds = lambda i: (k := bisect_right(held, i)) < len(held) and held[k] < tokens[i][3]
+    return lambda i: holds(i) or article < i < end and 2 * size(i) > words[-1]
 
 
-def parts(page: str) -> list[tuple[str, str, bool]]:
-    """(tag, text, in article) of a page in order: tags with no text, and texts with no tag.
+def read_page(page: str) -> tuple[list[list], list[bool], list[bool]]:
+    """Tokens of a page in order, whether each lies in an article, and whether it is left out.
 
-    Left-out elements are gone with all they hold, unless they wrap the page's article; one
-    that is never closed loses its tag only, so a missing end tag can't swallow the page.
+    A token is [tag, text, attributes, end]: a text has no tag, an end tag starts with a slash
+    and has the attributes of its start tag, and ``end`` is the place of a start tag's end tag
+    (-1 without one). Elements are left out with all they hold, unless they wrap the page's
+    article; one that is never closed stays, so a missing end tag can't swallow the page.
     """
     tokens: list[list] = []
     opened: dict[str, list[int]] = {}
@@ -97,33 +109,40 @@ def parts(page: str) -> list[tuple[str, str, bool]]:
             tokens.append(["", page[at : m.start()], "", -1])
         at = m.end()
         if m[3]:
-            name = m[3].lower()
+            name, attributes = m[3].lower(), m[4]
             if m[2]:
                 if opened.get(name):
-                    tokens[opened[name].pop()][3] = len(tokens)
-                tokens.append(["/" + name, "", "", -1])
-            else:
-                if name not in VOID:
-                    opened.setdefault(name, []).append(len(tokens))
-                tokens.append([name, "", m[4], -1])
-        elif not m[1]:
-            continue
+                    start = tokens[opened[name].pop()]
+                    start[3], attributes = len(tokens), start[2]
+                name = "/" + name
+            elif name not in VOID:
+                opened.setdefault(name, []).append(len(tokens))
+            tokens.append([name, "", attributes, -1])
     if at < len(page):
         tokens.append(["", page[at:], "", -1])
     wraps_article = _wrappers(tokens)
-    found, i, inside = [], 0, 0
-    while i < len(tokens):
-        tag, text, attributes, close = tokens[i]
-        if tag.lstrip("/") in ARTICLE:
+    in_article, left_out, inside, until = [], [], 0, -1
+    for i, (tag, _, attributes, close) in enumerate(tokens):
+        if i > until and tag.lstrip("/") in ARTICLE:
             inside = max(0, inside + (-1 if tag[0] == "/" else 1))
-            found.append((tag, "", False))
-        elif close >= 0 and _left_out(tag, attributes, inside > 0) and not wraps_article(i):
-            found += [(tag, "", inside > 0), ("/" + tag, "", inside > 0)]
-            i = close
-        else:
-            found.append((tag, text, inside > 0))
-        i += 1
-    return found
+        if i > until and close >= 0 and _left_out(tag, attributes, inside > 0) and not wraps_article(i):
+            until = close
+        in_article.append(inside > 0)
+        left_out.append(i <= until)
+    return tokens, in_article, left_out
+
+
+def tag_keys(tag: str, attributes: str) -> list[str]:
+    """What a tag's cost is looked up by: its name, or its name with each word of its class."""
+    tag = tag.lstrip("/")
+    return [f"{tag}.{name}" for name in sorted(_names(attributes) - {""})] or [tag]
+
+
+def tag_cost(tag: str, attributes: str, costs: dict[str, float], other: float) -> float:
+    """Words that outweigh a tag; tags that name an article cost nothing."""
+    if tag.lstrip("/") in ARTICLE:
+        return 0.0
+    return max([costs[key] for key in tag_keys(tag, attributes) if key in costs], default=other)
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -139,20 +158,34 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return found
 
 
-def article_text(page: str | None, costs: dict[str, float], other: float) -> str:
+def article_text(page: str | None, costs: dict[str, float], other: float = OTHER_COST) -> str:
     """The article of a page, blanks collapsed; ``other`` is the cost of tags not in
     ``costs``."""
-    found = parts(page or "")
-    scores = [-costs.get(tag.lstrip("/"), other) if tag else float(len(text.split())) for tag, text, _ in found]
+    tokens, _, left_out = read_page(page or "")
+    scores = [-tag_cost(tag, attributes, costs, other) if tag else float(len(text.split())) for tag, text, attributes, _ in tokens]
     start, end = best_stretch(scores)
-    pieces = [html.unescape(text) if not tag else "" if tag.lstrip("/") in INLINE else " " for tag, text, _ in found[start:end]]
+    if not any(score > 0 and not out for score, out in zip(scores[start:end], left_out[start:end])):
+        # Comments or an advert outweigh a short article: look again without their words.
+        start, end = best_stretch([0.0 if out and score > 0 else score for score, out in zip(scores, left_out)])
+    first, last = start, end
+    for i, (tag, _, _, close) in enumerate(tokens):
+        if tag in ARTICLE and not left_out[i] and i < end and close >= start:
+            first, last = min(first, i), max(last, close)
+    pieces = [
+        html.unescape(text) if not tag else "" if tag.lstrip("/") in INLINE else " "
+        for (tag, text, _, _), out in zip(tokens[first:last], left_out[first:last])
+        if not out or tag and tag.lstrip("/") not in INLINE
+    ]
     return " ".join("".join(pieces).split())
 
 
 def tag_costs(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:
-    """Cost of each tag in words, from up to ``most`` pages with an article element.
+    """Cost in words of each tag, by name and class, from up to ``most`` pages with an article
+    element.
 
-    Pages are chosen by a hash of ``page_id``. Without any such page the result is empty.
+    Numbers per page inside and outside articles are compared, so costs don't depend on how
+    many pages there are. Pages are chosen by a hash of ``page_id``. Without any such page the
+    result is empty.
     """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("page_id")
     chosen = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(most)
@@ -162,15 +195,19 @@ def tag_costs(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:
         seen: Counter = Counter()
         for frame in frames:
             for page in frame["html"]:
-                seen.update((tag.lstrip("/"), inside) for tag, _, inside in parts(page) if tag)
-        known = [(tag, inside, n) for (tag, inside), n in seen.items() if len(tag) <= 10]  # no HTML element has a longer name
-        yield pd.DataFrame(known, columns=["tag", "inside", "n"])
+                tokens, in_article, _ = read_page(page)
+                seen[("", False)] += 1
+                seen.update((key, inside) for (tag, _, attributes, _), inside in zip(tokens, in_article) if tag for key in tag_keys(tag, attributes))
+        yield pd.DataFrame([(key, inside, n) for (key, inside), n in seen.items()], columns=["key", "inside", "n"])
 
-    totals = labelled.mapInPandas(count, "tag string, inside boolean, n long").groupBy("tag").agg(
-        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outside")
-    )
-    rows = totals.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(200).collect()
-    return {r.tag: max(LEAST_COST, WORDS_PER_NAT * math.log((r.outside + 1) / (r.inside + 1))) for r in rows}
+    totals = labelled.mapInPandas(count, "key string, inside boolean, n long").groupBy("key").pivot("inside", [True, False]).sum("n")
+    found = {key: (inside or 0, outside or 0) for key, inside, outside in totals.collect()}  # bounded by the sample
+    n_pages = found.pop("", (0, 0))[1]
+    costs = {}
+    for key, (inside, outside) in found.items():
+        cost = WORDS_PER_NAT * math.log((outside / n_pages + SELDOM) / (inside / n_pages + SELDOM))
+        costs[key] = max(LEAST_COST, min(cost, TEXT_TAG_COST) if key.split(".")[0] in TEXT_TAGS else cost)
+    return costs
 
 
 def main_text(pages: DataFrame, costs: dict[str, float] | None = None) -> DataFrame:
@@ -181,11 +218,10 @@ def main_text(pages: DataFrame, costs: dict[str, float] | None = None) -> DataFr
     are extracted each; other columns are ignored.
     """
     costs = tag_costs(pages) if costs is None else costs
-    other = 1.0  # a tag that no labelled page has costs one word
 
     @F.pandas_udf("string")
     def extract(page: pd.Series) -> pd.Series:
-        return page.map(lambda p: article_text(p, costs, other))
+        return page.map(lambda p: article_text(p, costs))
 
     rows = pages.select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))

@@ -106,6 +106,47 @@ def test_long_comments_and_teasers_stay_out():
     assert html_text.article_text(f"{advert}<article><p>A short text of the page.</p></article>", {}, 0.1) == "A short text of the page."
 
 
+def words(n, letter):
+    return " ".join(f"{letter}{i}" for i in range(n))
+
+
+def made_up_site(spark):
+    """Thirty made-up pages of one site whose markup names the article."""
+    menu = "<nav><ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul></nav><div class='teaser'>" + words(15, "t") + "</div>"
+    rows = [(i, "u", f"<html><body>{menu}<article><h1>{words(4, 'h')}</h1><p>{words(60, 'p')}</p></article><footer>{words(12, 'f')}</footer></body></html>") for i in range(30)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+
+def test_learned_costs_reject_menus_without_name_lists(spark, monkeypatch):
+    site = made_up_site(spark)
+    costs = html_text.tag_costs(site)
+    twice = html_text.tag_costs(site.unionByName(site.selectExpr("page_id + 100 AS page_id", "url", "html")))
+    assert twice == pytest.approx(costs)  # costs don't grow with the number of pages
+    monkeypatch.setattr(html_text, "_left_out", lambda *_: False)
+    assert {html_text.article_text(r.html, costs) for r in site.collect()} == {f"{words(4, 'h')} {words(60, 'p')}"}
+
+
+def test_learned_costs_keep_every_word_of_other_layouts(spark):
+    costs = html_text.tag_costs(made_up_site(spark))
+    for page, want in [
+        (f"<main><h1>Short title here</h1><article>{words(40, 'a')}</article></main>", f"Short title here {words(40, 'a')}"),
+        (f"<article>{words(20, 'a')}</article><div>{words(30, 'b')}</div><div>{words(20, 'c')}</div>", f"{words(20, 'a')} {words(30, 'b')} {words(20, 'c')}"),
+        (f"<main><article>{words(40, 'a')}</article><article>{words(45, 'b')}</article></main>", f"{words(40, 'a')} {words(45, 'b')}"),
+        (f"<article>{words(9, 'a')}<div class='ad'>Buy this</div>{words(90, 'b')}<ul><li>x<li><a href='/'>y</a></ul></article>", f"{words(9, 'a')} {words(90, 'b')} x y"),
+        (f"<my-custom-element>{words(9, 'a')}</my-custom-element>", words(9, "a")),
+    ]:
+        assert html_text.article_text(f"<html><body><nav><a href='/'>Home</a></nav>{page}</body></html>", costs) == want
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<!", "<b x=\"<", "<div class='", "<main>", "<form><main>"])
+def test_broken_markup_is_read_in_linear_time(piece):
+    import time
+
+    begun = time.perf_counter()
+    html_text.article_text(piece * (1_000_000 // len(piece)), {})
+    assert time.perf_counter() - begun < 15  # minutes or hours if every tag searched the whole page
+
+
 def test_best_stretch_equals_brute_force():
     import random
 
