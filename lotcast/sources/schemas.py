@@ -131,7 +131,18 @@ MODEL_BUNDLES = T.StructType(
     ]
 )
 
+CALENDAR_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 TABLES = {
+    "calendar_files": CALENDAR_FILES,
     "lot_snapshots": LOT_SNAPSHOTS,
     "forecast_log": FORECAST_LOG,
     "weather_payloads": WEATHER_PAYLOADS,
