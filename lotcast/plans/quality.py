@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotcast.functions.timecols import VALID_SINCE
+from lotcast.functions.timecols import VALID_SINCE, floor_5min
 from lotcast.session import job_folder, use_utc
 from lotcast.sources import snapshots as snap
 from lotcast.sources.tables import Tables
@@ -95,10 +95,9 @@ def forecast_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.any_value(F.struct("feed", "created_at", "target_time", "model_tier", "data")).alias("r"),
     ).select("forecast_id", "copies", "r.*")
-    # Maps are not comparable; the sorted entry array is an exact, groupable stand-in.
-    content = F.array_sort(F.map_entries("data"))
-    group = Window.partitionBy("model_tier", "feed", "target_time", "_content")
-    once = once.withColumn("_content", content).withColumn("_first", F.min("created_at").over(group))
+    # A run is its 5-minute origin; a retry writes the same run again later.
+    run = Window.partitionBy("model_tier", "feed", "target_time", "_run")
+    once = once.withColumn("_run", floor_5min("created_at")).withColumn("_first", F.min("created_at").over(run))
     retried = F.col("created_at") > F.col("_first")
     vals = F.map_values("data")
 

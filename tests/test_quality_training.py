@@ -51,11 +51,13 @@ def test_forecast_log_quality(spark, tmp_dir):
         (2, "f", T + dt.timedelta(minutes=2), tt, "lgb", {"A": b(0.5, 0.6, 0.7), "B": b(0.5, None, 0.6)}),  # retry
         (3, "f", None, tt, "lgb", {}),
         (4, "f", T, tt, "lgb", None),
+        (5, "f", T + dt.timedelta(minutes=3), tt, "lgb", None),  # retry that lost its data
+        (6, "f", T + dt.timedelta(minutes=5), tt, "lgb", {"A": b(0.5, 0.4, 0.6)}),  # the next run
     ])
     r = quality.forecast_log_quality(spark, tmp_dir).first()
-    assert (r.rows, r.distinct_ids, r.relanded, r.null_created, r.null_map, r.empty_map) == (5, 4, 1, 1, 1, 1)
-    assert r.retried == 1
-    assert (r.entries, r.crossed, r.null_bound) == (4, 2, 2)
+    assert (r.rows, r.distinct_ids, r.relanded, r.null_created, r.null_map, r.empty_map) == (7, 6, 1, 1, 2, 1)
+    assert r.retried == 2
+    assert (r.entries, r.crossed, r.null_bound) == (5, 2, 2)
 
 
 def test_temporal_split_matches_expansion(spark):
