@@ -29,10 +29,18 @@ SENTENCES = {
     "gpl2-notice": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License v2.0.", "SPDX-License-Identifier: GPL-2.0-only"],
     "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "gpl-no-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"],
+    "gpl2-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "lgpl-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "agpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "epl-notice": ["Licensed under the Eclipse Public License 2.0.", "SPDX-License-Identifier: EPL-2.0"],
+    "artistic-notice": ["Licensed under the Artistic License 2.0.", "SPDX-License-Identifier: Artistic-2.0"],
+    "boost-notice": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
+    "zlib-permission": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:", "SPDX-License-Identifier: Zlib"],
+    "cc0-notice": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.", "SPDX-License-Identifier: CC0-1.0"],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
     "reserved": ["All rights reserved."],
 }
@@ -47,7 +55,15 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-no-warranty"]),
     ("GPL-2.0-only", ["gpl2-notice"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("LGPL-2.1-or-later", ["lgpl-free"]),
+    ("AGPL-3.0-or-later", ["agpl-free"]),
     ("MPL-2.0", ["mpl-notice"]),
+    ("EPL-2.0", ["epl-notice"]),
+    ("Artistic-2.0", ["artistic-notice"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("Zlib", ["zlib-permission"]),
+    ("CC0-1.0", ["cc0-notice"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
@@ -86,8 +102,8 @@ def sentences(text: Column) -> Column:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``license`` and ``sentences`` (names, in order) of each licence found.
 
-    A rule that is part of a longer one counts only where the longer one doesn't match. A
-    document with several licences has a row for each, one without has none, also if its
+    Sentences that belong to a longer rule don't count for a shorter one that is part of it; the
+    shorter licence is found where its sentences stand for themselves. A document with several licences has a row for each, one without has none, also if its
     text is null or empty. Repeated rows give one result; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -100,14 +116,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     plain = F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of ")
     hits = rows.select("doc_id", "at", plain.alias("sentence")).join(F.broadcast(known), "sentence")
     ordered = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "name")))["name"].alias("names"))
-    line = F.concat(F.lit(","), F.array_join("names", ","), F.lit(","))
-    text = {i: f",{','.join(names)}," for i, (_, names) in enumerate(RULES)}
+    # Each name has marks of its own, so that neighbouring licences share none.
+    line = F.array_join(F.transform("names", lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
+    text = ["".join(f"<{name}>" for name in names) for _, names in RULES]
     found = []
     for i, (license_, names) in enumerate(RULES):
-        match = F.contains(line, F.lit(text[i]))
-        for j in text:
-            if j != i and text[i] in text[j]:
-                match &= ~F.contains(line, F.lit(text[j]))
+        left = line
+        for longer in text:
+            if text[i] in longer and longer != text[i]:
+                left = F.replace(left, F.lit(longer), F.lit("|"))
+        match = F.contains(left, F.lit(text[i]))
         found.append(F.when(match, F.struct(F.lit(license_).alias("license"), F.array(*map(F.lit, names)).alias("sentences"))))
     return ordered.select("doc_id", F.explode(F.array_compact(F.array(*found))).alias("f")).select("doc_id", "f.*")
 

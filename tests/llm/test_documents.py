@@ -140,6 +140,9 @@ def test_licenses_by_sentence_order(spark, documents):
         (54, " ".join(text[n] for n in reversed(bsd)), set()),
         (55, "A licence is needed here. The license of the dog.", set()),
         (56, f"{text['gpl3-notice']} {text['cc-by-nc']}", {"GPL-3.0-only", "CC-BY-NC-4.0"}),
+        (57, " ".join(text[n] for n in [*bsd, *bsd[:3]]), {"BSD-3-Clause", "BSD-2-Clause"}),
+        (58, " ".join(text[n] for n in [*bsd[:3], *bsd]), {"BSD-3-Clause", "BSD-2-Clause"}),
+        (59, " ".join(text[n] for n in [*bsd, *bsd]), {"BSD-3-Clause"}),
     ]
     docs = documents.select("doc_id", "text").union(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"))
     found = Counter((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
