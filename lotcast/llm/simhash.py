@@ -24,6 +24,7 @@ from lotcast.llm.staging import corpus_table, staged, text_of
 
 BITS = 64
 SAMPLE = 20_000  # fingerprints that shape the search plan; results don't depend on them
+SHARES = 32  # tasks that look up the smallest document of a large component
 BUCKET = 4096  # larger buckets are compared block by block
 PROBE_COST, CHECK_COST = 2.0, 0.02
 
@@ -196,9 +197,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     marks = staged(fingerprints(docs, shingle))
     first = staged(marks.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
     roots = components(near_links(first.select("bits"), distance)).withColumnRenamed("node", "bits")
-    rooted = staged(first.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
-    lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    group = rooted.join(lowest, "root").select("bits", "component_id")
+    linked = staged(first.join(roots, "bits").withColumn("share", F.pmod(F.xxhash64("bits", F.lit(2)), F.lit(SHARES)).cast("int")))
+    lowest = linked.groupBy("root", "share").agg(F.min("first_doc").alias("low")).groupBy("root").agg(F.min("low").alias("low"))
+    lowest = lowest.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    joined = linked.join(lowest, ["root", "share"]).select("bits", "low")
+    group = first.join(joined, "bits", "left").select("bits", F.coalesce("low", "first_doc").alias("component_id"))
     return marks.join(group, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 

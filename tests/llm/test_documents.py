@@ -45,6 +45,39 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert kept == {r[0] for r in rows}
 
 
+@pytest.mark.parametrize("size", [3, 49, 51])
+def test_small_groups_are_judged_too(spark, size):
+    """Languages of a few documents, next to a large one."""
+    rng = random.Random(5)
+    rows = [(i, prose(rng, rng.randint(60, 300)), "en", "a", 0) for i in range(300)]
+    rows += [(1000 + i, prose(rng, rng.randint(60, 300)), "fr", f"b{i % 2}", 0) for i in range(size)]
+    junk = [(2000, re.sub(" ", "$$$ ", prose(rng, 200)), "fr", "b0", 0), (2001, " ".join(w for w in prose(rng, 30).split() for _ in range(5)), "fr", "b1", 0)]
+    docs = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in quality.quality_verdicts(docs).where("kept").collect()} == {r[0] for r in rows}
+
+
+def test_robust_estimates_equal_a_plain_computation(spark):
+    rng = np.random.default_rng(3)
+    size = len(quality.FEATURES)
+    x = rng.normal(size=(400, size)) @ rng.normal(size=(size, size))
+    x[:60] += 25  # outliers
+    rows = [("g", 100, *map(float, v)) for v in x]
+    points = spark.createDataFrame(rows, ["cell", "n_words", *quality.FEATURES])
+    got = quality._whitened(quality.robust_estimates(points, "cell"))
+    distance = [r[0] for r in points.join(got, "cell").select(*quality.FEATURES, quality._distance().alias("d")).orderBy(*quality.FEATURES).select("d").collect()]
+
+    low = lambda v, share=0.5: np.sort(v, axis=0)[int(np.ceil(share * len(v))) - 1]
+    floor = np.array(list(quality.LEAST_SPREAD.values())) ** 2
+    centre = low(x)
+    spread = np.diag((1.4826 * low(np.abs(x - centre))) ** 2 + floor)
+    far = lambda: np.einsum("ni,ij,nj->n", x - centre, np.linalg.inv(spread), x - centre)
+    for _ in range(quality.CONCENTRATION_STEPS):
+        near = x[far() <= low(far(), quality.KEPT_SHARE)]
+        centre, spread = near.mean(0), quality.CONSISTENCY * np.cov(near.T, bias=True) + np.diag(floor)
+    want = far()[np.lexsort(x.T[::-1])] * 100 / (100 + quality.SHORT_WORDS)
+    np.testing.assert_allclose(distance, want, rtol=1e-6)
+
+
 def test_near_duplicates_equal_all_pairs(documents, odd_texts, spark):
     rng = random.Random(6)
     base = prose(rng, 300).split()
@@ -122,6 +155,34 @@ def test_passages_are_found_with_words_replaced(spark, documents):
     assert all(r.start == 50 for r in found if r.doc_id < 300)
 
 
+def test_overlaps_equal_a_plain_comparison(spark):
+    """Items of 1 to 16 words, whole, cut and with words replaced, against every alignment."""
+    rng = random.Random(11)
+    items = [(n, prose(rng, n)) for n in range(1, 17)] + [(50, None), (51, " . ")]
+    docs = [(0, None), (1, "")]
+    for n, text in items[:16]:
+        w = text.split()
+        changed = [*w[: n // 2], "Other", *w[n // 2 + 1 :]]
+        docs += [(10 * n + k, " ".join([*prose(rng, 7).split(), *part, *prose(rng, 4).split()])) for k, part in enumerate([w, w[1:], changed])]
+    want = set()
+    for doc, text in docs:
+        words = (text or "").lower().split()
+        for item, other in items[:16]:
+            wanted = other.lower().split()
+            best = None
+            for start in range(1 - len(wanted), len(words)):
+                same = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(wanted)]
+                equal = max(sum(same[i : i + 13]) for i in range(max(1, len(same) - 12)))
+                if equal >= min(11, len(wanted)):
+                    best = max(best or (0, 0, -999), (equal, sum(same), -start))
+            if best:
+                want.add((doc, item, best[0], best[1], -best[2]))
+    schema = "id long, text string"
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, schema).withColumnRenamed("id", "doc_id"), spark.createDataFrame(items, schema).withColumnRenamed("id", "item_id"))
+    assert {tuple(r) for r in found.collect()} == want
+    assert {(10 * n, n) for n in range(1, 17)} <= {w[:2] for w in want}
+
+
 def test_masks_meet_every_stretch_with_two_words_replaced():
     for replaced in combinations(range(decontamination.STRETCH), decontamination.STRETCH - decontamination.LEAST_EQUAL):
         places = [(mask, i) for mask in decontamination.MASKS for i in range(decontamination.STRETCH - mask[-1])]
