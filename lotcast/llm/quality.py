@@ -38,9 +38,10 @@ CONCENTRATION_STEPS = 3
 SHORT_WORDS = 100
 # Distance that one in a hundred normal vectors of four features exceeds.
 MAX_DISTANCE = 3.64
-# Documents of a group that weigh as much as all that is known from the larger group. The
-# covariance takes more of them than the centre, since a few can't fix it.
+# Documents of a group that weigh as much as all that is known from the larger group, for its
+# centre and for its covariance, which the first few documents can't fix at all.
 PRIOR_DOCUMENTS = {"m": 10, "c": 60}
+SPENT_DOCUMENTS = {"m": 0, "c": len(FEATURES)}
 # Up to this many groups, their estimates (some 500 bytes each) are sent to every task, so
 # that the documents of a large source stay spread until they are aggregated.
 BROADCAST_GROUPS = 20_000
@@ -158,9 +159,10 @@ def drawn_together(groups: DataFrame, estimates: DataFrame) -> DataFrame:
     """Whitened estimate for each row of ``groups``, whose columns ``own``, ``language`` and
     ``corpus`` name ever larger groups in ``estimates``.
 
-    A group of n documents keeps n / (n + PRIOR_DOCUMENTS) of its own estimate. The rest comes
-    from the larger group; what that may shift the centre by is added to the covariance."""
-    own = lambda e, kind: e["n"] / (e["n"] + PRIOR_DOCUMENTS[kind])
+    A group of n documents, less SPENT_DOCUMENTS, keeps n / (n + PRIOR_DOCUMENTS) of its own
+    estimate. The rest comes from the larger group; what that may shift the centre by is added to the covariance."""
+    counted = lambda e, kind: F.greatest(e["n"] - SPENT_DOCUMENTS[kind], F.lit(0))
+    own = lambda e, kind: counted(e, kind) / (counted(e, kind) + PRIOR_DOCUMENTS[kind])
     values = [f"m{i}" for i in range(len(FEATURES))] + [f"c{i}{j}" for i, j in PAIRS]
     known = groups
     for level in ("own", "language", "corpus"):
