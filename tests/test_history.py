@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotcast.operators import history as hist
+from lotcast.sources import schemas
+from lotcast.sources import snapshots as snap
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)
 SCHEMA = "feed string, lot string, snapshot_id long, created_at timestamp, value double"
@@ -139,3 +141,19 @@ def test_later_rows_do_not_change_earlier(spark):
     b = {r.snapshot_id: r.asDict() for r in hist.lag_state(series(spark, base + [0.9, 0.1])).collect()}
     for k, v in a.items():
         assert b[k] == v
+
+
+def test_rows_with_all_lots_equal_a_series_per_lot(spark):
+    # Made-up readings: two lots with gaps, one snapshot delivered twice, one without any reading.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(70):
+        data = {lot: None if rnd.random() < 0.3 else round(rnd.random(), 3) for lot in "AB" if rnd.random() < 0.8}
+        rows.append((i, "f", T0 + dt.timedelta(hours=i), data or None, None, T0))
+    snapshots = spark.createDataFrame(rows + rows[7:8], schemas.LOT_SNAPSHOTS)
+    bundles = spark.createDataFrame([("lgb", T0, ["B", "A"], [5], ["x"], None, None, None, None)], schemas.MODEL_BUNDLES)
+    grid, dense = snap.snapshot_grid(snapshots, bundles), snap.dense_snapshots(snapshots, bundles)
+    assert grid.count() == 71 and dense.count() == 140
+    for operator, columns in ((hist.history_state, ["lag_120", "ema_60"]), (hist.fill_history, ["history"]), (hist.strided_lags, ["lags"])):
+        by_key = [{(r.snapshot_id, r.lot): r[2:] for r in operator(x).select("snapshot_id", "lot", *columns).collect()} for x in (grid, dense)]
+        assert len(by_key[0]) == 140 and by_key[0] == by_key[1]
