@@ -35,10 +35,11 @@ PER_LOT_HORIZONS = [30, 60, 90, 120]
 
 def with_baseline(df: DataFrame, time_col: str, t: Tables, hourly: DataFrame) -> DataFrame:
     """Add the unprefixed baseline features of ``time_col`` (a feed column is required)."""
-    base = df.select("*", *time_encodings(time_col), utc_date(time_col).alias("_d"))
-    base = ctx.attach_context(base, "_d", t.academic_calendar, t.sports_schedule, t.campus_disruptions, t.campus_events,
+    # Weather first: its join may shuffle the rows, which are still narrow.
+    base = weather_at(df, time_col, hourly).drop("weather_hour")
+    base = base.select("*", *time_encodings(time_col), utc_date(time_col).alias("_d"))
+    return ctx.attach_context(base, "_d", t.academic_calendar, t.sports_schedule, t.campus_disruptions, t.campus_events,
                               parts=("calendar", "sports", "disruptions")).drop("_d")
-    return weather_at(base, time_col, hourly).drop("weather_hour")
 
 
 LAG_FEATURES = ["slag_0", "slag_1", "slag_2", "slag_3"]
@@ -61,27 +62,25 @@ def forecast_per_lot(spark: SparkSession, base_dir: str, horizons=PER_LOT_HORIZO
     use_utc(spark)
     t = Tables(spark, base_dir)
     hourly = wx.weather_hourly_latest(t.weather_payloads)
-    lots = snap.feed_lots(t.lot_snapshots, t.model_bundles).select("feed", "lot")
     origins = (
         t.forecast_log.where((F.col("model_tier") == "lgb") & F.col("created_at").isNotNull())
         .select("feed", F.col("created_at").alias("origin")).distinct()
     )
+    snapshots = snap.of_feeds(t.lot_snapshots, origins)
+    lots = F.broadcast(snap.feed_lots(snapshots, t.model_bundles).select("feed", "lot"))
     known = origins.groupBy("feed").agg(F.min("origin").alias("first_run"))
-
-    def before_first_run(readings: DataFrame) -> DataFrame:
-        return readings.join(known, "feed").where(F.col("actual_time") < F.col("first_run")).drop("first_run")
-
-    obs = before_first_run(snap.observations(t.lot_snapshots).join(lots, ["feed", "lot"], "left_semi"))
+    # What models learn from. One row per feed says where it ends.
+    past = snapshots.join(F.broadcast(known), "feed").where(F.col("created_at") < F.col("first_run")).drop("first_run")
+    obs = snap.observations(past).join(lots, ["feed", "lot"], "left_semi")
     train = with_baseline(obs.select("feed", "lot", F.col("actual_time").alias("t"), "actual"), "t", t, hourly)
     base_coefs = fit_ridge(train, ["feed", "lot"], BASELINE_FEATURES, "actual").withColumn("model", F.lit("baseline"))
 
     # Lag models: every snapshot is an origin; label = observation nearest origin + h.
-    series = snap.dense_snapshots(t.lot_snapshots, t.model_bundles)
-    lagged = hist.strided_lags(series).select("feed", "lot", "created_at", *padded_lags())
+    lagged = hist.strided_lags(snap.snapshot_grid(past, t.model_bundles)).select("feed", "lot", "created_at", *padded_lags())
     probes = lagged.withColumn("horizon_minutes", F.explode(F.array(*[F.lit(h) for h in LAG_MODELS]))).withColumn(
         "target_time", floor_5min("created_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_minutes"))
     )
-    obs_m = before_first_run(snap.observations(t.lot_snapshots, dedupe=False).select("feed", "lot", "actual_time", "actual"))
+    obs_m = snap.observations(past, dedupe=False).select("feed", "lot", "actual_time", "actual")
     labelled = nearest_match(probes, obs_m, ["feed", "lot"], "target_time", "actual_time", "actual", tolerance_s=240)
     labelled = with_baseline(labelled, "target_time", t, hourly)
     model_name = F.create_map(*[x for h, m in LAG_MODELS.items() for x in (F.lit(h), F.lit(m))])[F.col("horizon_minutes")]
@@ -90,7 +89,8 @@ def forecast_per_lot(spark: SparkSession, base_dir: str, horizons=PER_LOT_HORIZO
     grid = origins.join(lots, "feed").withColumn(
         "horizon_minutes", F.explode(F.array(*[F.lit(int(h)) for h in horizons]))
     ).withColumn("target_time", floor_5min("origin") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_minutes")))
-    at = newest_snapshot_at(origins, t.lot_snapshots)
+    at = newest_snapshot_at(origins, snapshots)
+    series = snap.snapshot_grid(snapshots, t.model_bundles)
     origin_lags = at.join(hist.strided_lags(series).select("feed", "snapshot_id", "lot", "lags"), ["feed", "snapshot_id"]).select(
         "feed", "origin", "lot", *padded_lags()
     )
