@@ -7,6 +7,8 @@ import pytest
 
 from lotcast.functions.timecols import minutes_ahead
 from lotcast.operators import reports
+from lotcast.plans import evaluation
+from lotcast.sources import schemas
 
 PAIRS = (
     "forecast_id long, feed string, lot string, model_tier string, created_at timestamp, target_time timestamp, "
@@ -116,3 +118,18 @@ def test_floor_5min(spark):
     got = [r[0].minute for r in df.select(floor_5min("t")).collect()]
     assert got == [5, 5, 0, 5]
 
+
+
+def test_persistence_error_shuffles_snapshots_once(spark):
+    # Made-up readings every 5 minutes over midnight: 0.1 more each hour, one hour missing.
+    start = dt.datetime(2026, 3, 1, 20, 0)
+    times = [start + dt.timedelta(minutes=5 * i) for i in range(96) if i // 12 != 3]
+    rows = [(i, "f", t, {"A": (t - start).seconds // 3600 / 10}, None, t) for i, t in enumerate(times)]
+    out = evaluation.persistence_error(spark.createDataFrame(rows + rows[:9], schemas.LOT_SNAPSHOTS))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    known = {t: r[3]["A"] for t, r in zip(times, rows)}
+    for r in out.collect():
+        errors = [abs(known[t] - known[to]) for t in times if (to := t + dt.timedelta(minutes=r.minutes_ahead)) in known]
+        assert (r.n, r.mae) == (len(errors), pytest.approx(sum(errors) / len(errors)))
+    assert plan.count("Exchange hashpartitioning(feed") == 1 and plan.count("Exchange hashpartitioning") == 2
+
