@@ -133,3 +133,11 @@ def test_persistence_error_shuffles_snapshots_once(spark):
         assert (r.n, r.mae) == (len(errors), pytest.approx(sum(errors) / len(errors)))
     assert plan.count("Exchange hashpartitioning(feed") == 1 and plan.count("Exchange hashpartitioning") == 2
 
+
+def test_only_observations_near_forecasts_are_matched(spark):
+    at = dt.datetime(2026, 3, 1, 12, 0)
+    log = spark.createDataFrame([(1, "f", at, at, "lgb", {"A": (0.5, 0.4, 0.6)})], schemas.FORECAST_LOG)
+    seen = [(i, feed, at + dt.timedelta(seconds=s), {"A": 0.5}, None, at) for i, (feed, s) in enumerate([("f", -240), ("f", 241), ("g", 0), ("f", -9000)])]
+    pairs = evaluation.match_forecasts(log, spark.createDataFrame(seen, schemas.LOT_SNAPSHOTS))
+    assert [r.actual_time for r in pairs.collect()] == [at - dt.timedelta(seconds=240)]
+    assert "BroadcastHashJoin [feed" in pairs._jdf.queryExecution().executedPlan().toString()
