@@ -157,3 +157,20 @@ def test_rows_with_all_lots_equal_a_series_per_lot(spark):
     for operator, columns in ((hist.history_state, ["lag_120", "ema_60"]), (hist.fill_history, ["history"]), (hist.strided_lags, ["lags"])):
         by_key = [{(r.snapshot_id, r.lot): r[2:] for r in operator(x).select("snapshot_id", "lot", *columns).collect()} for x in (grid, dense)]
         assert len(by_key[0]) == 140 and by_key[0] == by_key[1]
+
+
+def test_a_busy_day_is_cut_into_blocks(spark):
+    values = [0.001 * i for i in range(280)]  # one day, every 5 minutes
+    blocks = hist.positioned(series(spark, values), 3, block_rows=48).groupBy("_blk").count().collect()
+    assert len(blocks) > 4 and max(r["count"] for r in blocks) <= 48 + 2 * 12
+
+
+def test_chosen_snapshots_look_back_on_all(spark):
+    rows = series(spark, [None, 0.4, *[None] * 12, 0.7, None])
+    at = spark.createDataFrame([("f", 0, "x"), ("f", 13, "y"), ("f", 15, "z")], "feed string, snapshot_id long, run string")
+    for operator in (hist.lag_state, hist.history_state, hist.strided_lags):
+        found = operator(rows, at=at)
+        want = operator(rows).join(at, ["feed", "snapshot_id"]).select(found.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+        assert found.count() == 3
+    assert [r.lags for r in hist.strided_lags(rows, at=at).orderBy("snapshot_id").collect()] == [[0.5], [0.4], [0.7]]
