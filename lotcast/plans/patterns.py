@@ -69,18 +69,25 @@ def retrain_check(spark: SparkSession, base_dir: str, tz: str = LOCAL_TZ) -> Dat
     Cells are local weekdays and hours. ``bias`` is the mean change over the cells seen
     both before and after training and ``shift`` the mean size of the change; a lot with
     ``n_before = 0`` is new to the model.
+
+    Snapshots are brought together by the cell they fall into. Re-delivered copies meet there
+    too, so that one shuffle serves to drop them and to average the cells.
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
     # One row per tier and configured lot: a configuration table, so it is broadcast.
     models = t.model_bundles.select("model_tier", "trained_at", F.explode("lots").alias("lot")).distinct()
-    local = F.from_utc_timestamp("actual_time", tz)
-    before = F.coalesce(F.col("actual_time") < F.col("trained_at"), F.lit(False))
+    local = F.from_utc_timestamp("created_at", tz)
+    cell = ["feed", "weekday", "hour"]
+    rows = snap.valid_snapshots(t.lot_snapshots).withColumns({"weekday": F.weekday(local), "hour": F.hour(local)})
+    once = rows.repartition(*cell).dropDuplicates([*cell, "snapshot_id"])
+    before = F.coalesce(F.col("created_at") < F.col("trained_at"), F.lit(False))
     old, new = F.when(before, F.col("actual")), F.when(~before, F.col("actual"))
     cells = (
-        snap.observations(t.lot_snapshots)
+        once.select(*cell, "created_at", F.explode(snap.payload()).alias("lot", "actual"))
+        .where(F.col("actual").isNotNull())
         .join(F.broadcast(models), "lot")
-        .groupBy("model_tier", "feed", "lot", F.weekday(local).alias("weekday"), F.hour(local).alias("hour"))
+        .groupBy("model_tier", *cell, "lot")
         .agg(
             F.count(old).alias("n_before"),
             F.count(new).alias("n_after"),

@@ -35,3 +35,18 @@ def test_context_effect(spark, tmp_dir):
     for r in got.values():
         assert (r.feed, r.lot, r.n, r.days) == ("f", "A", 1, 1)
         assert r.occupancy == pytest.approx(0.15) and r.expected == pytest.approx(0.55) and r.effect == pytest.approx(-0.4)
+
+
+def test_retrain_check_moves_snapshots_once(spark, tmp_dir):
+    # Made-up readings: 0.2 before training and 0.5 after it, at the same local weekday and hour.
+    monday = dt.datetime(2026, 3, 9, 14)
+    times = [monday, monday + dt.timedelta(minutes=5), monday + dt.timedelta(days=7)]
+    rows = [(i, "f", t, {"A": 0.5 if i == 2 else 0.2}, None, t) for i, t in enumerate(times)]
+    write(spark, tmp_dir, "lot_snapshots", rows + rows[:1])
+    write(spark, tmp_dir, "model_bundles", [("lgb", monday + dt.timedelta(days=1), ["A"], [5], ["x"], None, None, None, None)])
+    found = patterns.retrain_check(spark, tmp_dir)
+    (r,) = found.collect()
+    assert (r.n_before, r.n_after, r.cells) == (2, 1, 1) and r.bias == pytest.approx(0.3) and r["shift"] == pytest.approx(0.3)
+    # One shuffle of snapshots, one of each lot's averages and one of the configured lots.
+    plan = found._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
