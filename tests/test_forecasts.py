@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import functions as F
 
 from lotcast.operators import scoring
+from lotcast.operators.quantile_trees import shift
 from lotcast.plans.forecasting import residual_trend_bundle, score_tiers, trend_bundle
 from lotcast.sources import forecasts as fc
 from lotcast.sources import schemas
@@ -165,3 +167,18 @@ def test_user_model_equals_its_rule(spark, mode):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == sorted(map(str, rule.score(df).collect()))
+
+
+def test_shared_stages_run_once(spark):
+    class Doubled(Transformer):
+        calls = 0
+
+        def _transform(self, df):
+            self.calls += 1
+            return df.withColumn("prediction", F.col("x") * 2)
+
+    trees = Doubled()
+    models = [PipelineModel([trees, *band]) for band in ([], [shift("-1")], [shift("1"), shift("x")])]
+    out = scoring.Bundle("lgb", *models).raw(spark.createDataFrame([(3.0,)], "x double"))
+    assert out.first().asDict() == {"x": 3.0, "raw_pred": 6.0, "raw_low": 5.0, "raw_high": 10.0}
+    assert trees.calls == 1
