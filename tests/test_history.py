@@ -174,3 +174,11 @@ def test_chosen_snapshots_look_back_on_all(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
         assert found.count() == 3
     assert [r.lags for r in hist.strided_lags(rows, at=at).orderBy("snapshot_id").collect()] == [[0.5], [0.4], [0.7]]
+
+
+def test_copies_are_found_after_the_shuffle(spark):
+    rows = [(1, {"A": 0.5}), (1, {"A": 0.5}), (2, None)]
+    once = snap.once_per_id(spark.createDataFrame(rows, "snapshot_id long, p map<string,double>"), "snapshot_id")
+    assert sorted(r.snapshot_id for r in once.collect()) == [1, 2]
+    plan = once._jdf.queryExecution().sparkPlan().toString() + once._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange") :]  # no payload is sorted before it
