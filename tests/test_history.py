@@ -176,6 +176,14 @@ def test_chosen_snapshots_look_back_on_all(spark):
     assert [r.lags for r in hist.strided_lags(rows, at=at).orderBy("snapshot_id").collect()] == [[0.5], [0.4], [0.7]]
 
 
+def test_windows_leave_lot_names_behind(spark):
+    rows = [(i, "f", T0 + dt.timedelta(minutes=5 * i), ["A", "B"], [i / 10, None]) for i in range(3)]
+    grid = spark.createDataFrame(rows, "snapshot_id long, feed string, created_at timestamp, lots array<string>, values array<double>")
+    assert "lots" not in hist.positioned(grid, 3).columns
+    found = {(r.snapshot_id, r.lot): (r.now, r.lag_5) for r in hist.short_lags(grid).collect()}
+    assert found == {(i, lot): (i / 10, max(0, i - 1) / 10) if lot == "A" else (0.0, 0.0) for i in range(3) for lot in "AB"}
+
+
 def test_copies_are_found_after_the_shuffle(spark):
     rows = [(1, {"A": 0.5}), (1, {"A": 0.5}), (2, None)]
     once = snap.once_per_id(spark.createDataFrame(rows, "snapshot_id long, p map<string,double>"), "snapshot_id")
