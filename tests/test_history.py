@@ -190,3 +190,11 @@ def test_copies_are_found_after_the_shuffle(spark):
     assert sorted(r.snapshot_id for r in once.collect()) == [1, 2]
     plan = once._jdf.queryExecution().sparkPlan().toString() + once._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan[plan.rindex("Exchange") :]  # no payload is sorted before it
+
+
+def test_rows_far_from_chosen_snapshots_are_left_out(spark):
+    rows = [("f", "L", i, T0 + dt.timedelta(hours=i), i / 300) for i in range(300)]
+    at = spark.createDataFrame([("f", 150)], "feed string, snapshot_id long")
+    marked = hist._marked(spark.createDataFrame(rows, SCHEMA), at)
+    assert {r.snapshot_id for r in hist.positioned(marked, 3).collect()} >= {147, 148, 149, 150}
+    assert hist.positioned(marked, 3).count() < 8
