@@ -182,3 +182,9 @@ def test_shared_stages_run_once(spark):
     out = scoring.Bundle("lgb", *models).raw(spark.createDataFrame([(3.0,)], "x double"))
     assert out.first().asDict() == {"x": 3.0, "raw_pred": 6.0, "raw_low": 5.0, "raw_high": 10.0}
     assert trees.calls == 1
+
+
+def test_stored_tiers_repeat_no_features(spark, tmp_dir):
+    grid = spark.createDataFrame([("f", T, "A", 5, T, 0.5, 0.1)], GRID)
+    score_tiers(spark, grid, {"lgb": trend_bundle()}, ["lgb"], [], f"{tmp_dir}/stage")
+    assert not {"current_capacity", "delta_15"} & set(spark.read.parquet(f"{tmp_dir}/stage/lgb").columns)
